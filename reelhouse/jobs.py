@@ -11,71 +11,81 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.plans import audits as A
+from reelhouse.plans import data_quality as Q
+from reelhouse.plans import load as L
 from reelhouse.plans import reports as R
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.sources.readers import SourceSet
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+def _build(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A warehouse built lazily from the sources (for the table builders)."""
     return Warehouse.from_folder(spark, source_dir)
 
 
+def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The loaded warehouse of this source snapshot (for reports and audits)."""
+    return L.stored_warehouse(spark, source_dir)
+
+
 # ---------------------------------------------------------------- warehouse tables
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_date
+    return _build(spark, source_dir).dim_date
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_location
+    return _build(spark, source_dir).dim_location
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_customer
+    return _build(spark, source_dir).dim_customer
 
 
 def dim_language(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_language
+    return _build(spark, source_dir).dim_language
 
 
 def dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_category
+    return _build(spark, source_dir).dim_category
 
 
 def dim_actor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_actor
+    return _build(spark, source_dir).dim_actor
 
 
 def dim_film(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_film
+    return _build(spark, source_dir).dim_film
 
 
 def bridge_film_actor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).bridge_film_actor
+    return _build(spark, source_dir).bridge_film_actor
 
 
 def bridge_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).bridge_film_category
+    return _build(spark, source_dir).bridge_film_category
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_store
+    return _build(spark, source_dir).dim_store
 
 
 def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).dim_staff
+    return _build(spark, source_dir).dim_staff
 
 
 def fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).fact_rental
+    return _build(spark, source_dir).fact_rental
 
 
 def fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).fact_payment
+    return _build(spark, source_dir).fact_payment
 
 
 def unmapped_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _wh(spark, source_dir).unmapped_payments
+    return _build(spark, source_dir).unmapped_payments
 
 
 # ---------------------------------------------------------------- reports
@@ -195,3 +205,93 @@ def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rentals_by_language(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.rentals_by_language(_wh(spark, source_dir))
+
+
+# ---------------------------------------------------------------- loads and audits
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.full_refresh(spark, source_dir)
+
+
+def staged_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.staged_load(spark, source_dir)
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.table_row_counts(_wh(spark, source_dir).tables())
+
+
+def rental_fk_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.rental_fk_check(_wh(spark, source_dir))
+
+
+def payment_fk_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.payment_fk_check(_wh(spark, source_dir))
+
+
+def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.constraint_check(_wh(spark, source_dir).tables())
+
+
+def key_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.key_map(_wh(spark, source_dir))
+
+
+def reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.reconciliation(_wh(spark, source_dir))
+
+
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.source_audit(spark, source_dir)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dq_rental_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_rental_date")
+
+
+def dq_return_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_return_date")
+
+
+def dq_payment_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_payment_amount")
+
+
+def dq_customer_ref(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_customer_ref")
+
+
+def dq_film_ref(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_film_ref")
+
+
+def dq_rental_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_rental_rate")
+
+
+def dq_duplicate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_duplicate_payments")
+
+
+def dq_duplicate_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_duplicate_rentals")
+
+
+def dq_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_email")
+
+
+def dq_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_film_category")
+
+
+def dq_payment_rental_ref(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.rule_issues(SourceSet(spark, source_dir), "dq_payment_rental_ref")
+
+
+def dq_error_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.error_log(SourceSet(spark, source_dir))
