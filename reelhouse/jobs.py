@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import audits as A
 from reelhouse.plans import data_quality as Q
+from reelhouse.plans import dimensions as D
+from reelhouse.plans import maintenance as M
 from reelhouse.plans import load as L
 from reelhouse.plans import reports as R
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.session import checkpoint_dir
 from reelhouse.sources.readers import SourceSet
 
 
@@ -295,3 +298,45 @@ def dq_payment_rental_ref(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.error_log(SourceSet(spark, source_dir))
+
+
+# ---------------------------------------------------------------- maintenance
+
+
+def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    marks = M.HighWaterMarks(spark, f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/marks")
+    rows, _ = M.incremental_extract(SourceSet(spark, source_dir)["rental"], marks, "rental", M.DEFAULT_EXTRACT_MARK)
+    return rows
+
+
+def customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _build(spark, source_dir)
+    return M.customer_scd2(w.sources["renter"], w.location_map)
+
+
+def point_in_time_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return M.point_in_time_lookup(w.fact_rental, w.dim_customer, M.customer_scd2(w.sources["renter"], w.location_map))
+
+
+def dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _build(spark, source_dir)
+    return M.dimension_upsert(w.sources["renter"], w.location_map)
+
+
+def fact_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.fact_append_new(_build(spark, source_dir))
+
+
+def late_return_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.late_return_update(_build(spark, source_dir))
+
+
+def standardize_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = SourceSet(spark, source_dir)
+    return D.standardize_locations(s["address"], s["city"])
+
+
+def primary_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = SourceSet(spark, source_dir)
+    return D.primary_category(s["film"], s["category"])

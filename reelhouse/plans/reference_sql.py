@@ -21,6 +21,8 @@ STEPS: tuple[str, ...] = (
     "location_map",
     "current_renter",
     "dim_customer",
+    "customer_versions",
+    "customer_scd2",
     "dim_language",
     "dim_category",
     "dim_actor",
