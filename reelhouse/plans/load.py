@@ -41,6 +41,13 @@ def _sources(spark: SparkSession, source_dir: str) -> SourceSet:
     return sources
 
 
+def snapshot_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
+    """The store that holds loads of this exact source snapshot."""
+    fs = FileSystem(spark, source_dir)
+    fingerprint = fs.fingerprint([table_path(source_dir, t) for t in SOURCE_TABLES])
+    return WarehouseStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/snapshots/{fingerprint}")
+
+
 def load_into(store: WarehouseStore, w: Warehouse) -> str:
     """Write the twelve tables of ``w`` as a new unpublished version of ``store``.
 
@@ -71,9 +78,10 @@ def full_refresh(spark: SparkSession, source_dir: str, store: WarehouseStore | N
 
     Returns (table_name, row_count) over the published tables, which are
     also registered as temporary views for ad-hoc SQL. The number of
-    payments dropped for a missing key is logged.
+    payments dropped for a missing key is logged. By default the warehouse
+    is published to the store of this source snapshot, where reports find it.
     """
-    store = store or WarehouseStore.default(spark)
+    store = store or snapshot_store(spark, source_dir)
     w = Warehouse(spark, _sources(spark, source_dir))
     version = load_into(store, w)
     store.publish(version)
@@ -92,7 +100,7 @@ def staged_load(spark: SparkSession, source_dir: str, store: WarehouseStore | No
     flag. When the audit finds violations, or a build fails on an unmapped
     key (then no rows are returned), the live warehouse stays as it was.
     """
-    store = store or WarehouseStore.default(spark)
+    store = store or snapshot_store(spark, source_dir)
     schema = "table_name string, kind string, column_name string, detail string, violations bigint, published boolean"
     w = Warehouse(spark, _sources(spark, source_dir))
     try:
@@ -111,13 +119,6 @@ def staged_load(spark: SparkSession, source_dir: str, store: WarehouseStore | No
     return spark.createDataFrame([(*row, clean) for row in checks], schema)
 
 
-def snapshot_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
-    """The store that holds loads of this exact source snapshot."""
-    fs = FileSystem(spark, source_dir)
-    fingerprint = fs.fingerprint([table_path(source_dir, t) for t in SOURCE_TABLES])
-    return WarehouseStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/snapshots/{fingerprint}")
-
-
 def stored_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse ``full_refresh`` builds from ``source_dir``, loaded once per snapshot."""
     store = snapshot_store(spark, source_dir)

@@ -37,6 +37,7 @@ STEPS: tuple[str, ...] = (
     "fact_rental",
     "payment_mapping",
     "fact_payment",
+    "constraint_check",
 )
 
 

@@ -92,6 +92,11 @@ class Warehouse:
     def dim_customer(self) -> DataFrame:
         return self._get("dim_customer", lambda: D.dim_customer(self._src("renter"), self.location_map))
 
+    @cached_property
+    def customer_map(self) -> DataFrame:
+        """(customer_id, customer_key) of each customer's current version, for fact lookups."""
+        return self.dim_customer.where("is_current").select("customer_id", "customer_key")
+
     @cached_property
     def dim_language(self) -> DataFrame:
         return self._get("dim_language", lambda: D.dim_language(self._src("film_language")))
@@ -149,7 +154,7 @@ class Warehouse:
         return self._get(
             "fact_rental",
             lambda: FX.rental_fact_from_final(
-                self.final_rentals, self._src("inventory"), self.dim_film, self.dim_customer, self.dim_store,
+                self.final_rentals, self._src("inventory"), self.dim_film, self.customer_map, self.dim_store,
                 self.dim_staff,
             ),
         )
@@ -157,7 +162,7 @@ class Warehouse:
     @cached_property
     def payment_mapping(self) -> DataFrame:
         return FX.payment_mapping(
-            self.kept_payments, self.final_rentals, self._src("inventory"), self.dim_film, self.dim_customer,
+            self.kept_payments, self.final_rentals, self._src("inventory"), self.dim_film, self.customer_map,
             self.dim_store, self.dim_staff,
         )
 

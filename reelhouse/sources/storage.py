@@ -50,6 +50,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._path(path)
+        return bool(self._fs.exists(p) and self._fs.getFileStatus(p).isDirectory())
+
     def list_dirs(self, path: str) -> list[str]:
         if not self.exists(path):
             return []
