@@ -113,22 +113,34 @@ def flat_addresses(address: DataFrame, city: DataFrame) -> DataFrame:
     )
 
 
-def locations(address: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``dim_location`` and its map ``(address_id, location_key)``.
+def location_dimension(flat: DataFrame) -> DataFrame:
+    """``dim_location`` from flat addresses.
 
     Addresses equal in all seven attributes, NULL equal to NULL, are one
-    location, numbered by its lowest address_id; every kept address_id maps
-    to exactly one location.
+    location, numbered by its lowest address_id.
     """
-    flat = flat_addresses(address, city)
     places = flat.groupBy(*LOCATION_COLUMNS).agg(F.min("address_id").alias("first_address_id"))
-    dim = with_dense_key(places, "location_key", ["first_address_id"])
-    key_map = (
+    return with_dense_key(places, "location_key", ["first_address_id"]).select("location_key", *LOCATION_COLUMNS)
+
+
+def location_map(flat: DataFrame, dim: DataFrame) -> DataFrame:
+    """(address_id, location_key): every kept address_id to its one location.
+
+    A null-safe equi-join on the seven attributes; each address meets
+    exactly one location row.
+    """
+    return (
         flat.alias("a")
         .join(dim.alias("l"), [F.col(f"a.{c}").eqNullSafe(F.col(f"l.{c}")) for c in LOCATION_COLUMNS], "inner")
         .select(F.col("a.address_id").alias("address_id"), F.col("l.location_key").alias("location_key"))
     )
-    return dim.select("location_key", *LOCATION_COLUMNS), key_map
+
+
+def locations(address: DataFrame, city: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``dim_location`` and its map ``(address_id, location_key)``."""
+    flat = flat_addresses(address, city)
+    dim = location_dimension(flat)
+    return dim, location_map(flat, dim)
 
 
 def standardize_locations(address: DataFrame, city: DataFrame) -> DataFrame:

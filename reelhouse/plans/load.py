@@ -56,7 +56,7 @@ def load_into(store: WarehouseStore, w: Warehouse) -> str:
     """
     version = store.new_version()
     try:
-        store.write_version(w.tables(), version)
+        w.write_all(lambda name, df: store.write_table(version, name, df))
     except Exception:
         store.discard(version)
         raise

@@ -14,7 +14,7 @@ the stored warehouse instead of rebuilding it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,17 +76,17 @@ class Warehouse:
         )
 
     @cached_property
-    def _locations(self) -> tuple[DataFrame, DataFrame]:
-        return D.locations(self._src("address"), self._src("city"))
+    def flat_addresses(self) -> DataFrame:
+        return D.flat_addresses(self._src("address"), self._src("city"))
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return self._get("dim_location", lambda: self._locations[0])
+        return self._get("dim_location", lambda: D.location_dimension(self.flat_addresses))
 
     @cached_property
     def location_map(self) -> DataFrame:
         """(address_id, location_key) for every address the location dimension keeps."""
-        return self._locations[1]
+        return D.location_map(self.flat_addresses, self.dim_location)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -185,6 +185,26 @@ class Warehouse:
         """The twelve warehouse tables in load order."""
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
+    def write_all(self, write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """Write the twelve tables in load order and continue from the written ones.
+
+        ``write(name, df)`` stores a table and returns it read back. Each
+        later builder then looks up the stored dimensions instead of
+        recomputing them, so every table is computed once and the facts'
+        plans start from Parquet. The final rental rows, which both facts
+        use, are kept for the duration of the load.
+        """
+        written: dict[str, DataFrame] = {}
+        self.final_rentals.persist()
+        try:
+            for name in WAREHOUSE_TABLES:
+                stored = write(name, getattr(self, name))
+                self.__dict__[name] = stored
+                written[name] = stored
+        finally:
+            self.final_rentals.unpersist()
+        return written
+
     def register_views(self) -> None:
         """Register the twelve tables as temporary views for ad-hoc SQL."""
         for name, df in self.tables().items():

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.session import checkpoint_dir
-from reelhouse.sources.schemas import WAREHOUSE_TABLES
+from pyspark.sql import types as T
+
+from reelhouse.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 MARKER = "_PUBLISHED"
 
@@ -105,20 +107,41 @@ def write_table(df: DataFrame, path: str, table: str) -> None:
     """Write one warehouse table, facts partitioned by month."""
     if table in PARTITION_COLUMNS:
         part_col, key_col = PARTITION_COLUMNS[table]
-        out = df.withColumn(part_col, F.floor(F.col(key_col) / 100).cast("int"))
-        # rows of a month are written together within each task: one open file at a time
-        out.sortWithinPartitions(part_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
+        # Range-partition on the event date: each task holds a contiguous span
+        # of days, so it writes one or two month folders instead of one file
+        # per month, tasks stay balanced (bounds come from a sample), and the
+        # files are date-sorted for min/max skipping.
+        out = df.repartitionByRange(F.col(key_col)).withColumn(part_col, F.floor(F.col(key_col) / 100).cast("int"))
+        out.sortWithinPartitions(key_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
 
+def stored_schema(table: str) -> T.StructType | None:
+    """Declared schema of a stored warehouse table, partition column included."""
+    schema = WAREHOUSE_SCHEMAS.get(table)
+    if schema is None:
+        return None
+    if table in PARTITION_COLUMNS:
+        schema = T.StructType([*schema.fields, T.StructField(PARTITION_COLUMNS[table][0], T.IntegerType(), True)])
+    return schema
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    df = spark.read.parquet(path)
+    """Read a stored table with its declared schema (no footer inference)."""
+    schema = stored_schema(table)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path)
     if table in PARTITION_COLUMNS:
         df = df.drop(PARTITION_COLUMNS[table][0])
     return df
 
 
+# Published versions never change, so the DataFrames read from one (and the
+# file listings they hold) are reused for later reads in the same session.
+_OPENED: dict[tuple[int, str], dict[str, DataFrame]] = {}
+
+
 class WarehouseStore:
     """Versions of the warehouse under one root folder."""
 
@@ -149,11 +172,16 @@ class WarehouseStore:
     def write_version(self, tables: Mapping[str, DataFrame], version: str | None = None) -> str:
         """Write all tables into a new, unpublished version; returns its name."""
         version = version or self.new_version()
-        base = self._version_path(version)
         for name, df in tables.items():
-            write_table(df, f"{base}/{name}", name)
+            self.write_table(version, name, df)
         return version
 
+    def write_table(self, version: str, name: str, df: DataFrame) -> DataFrame:
+        """Write one table into a version and return it read back from storage."""
+        path = f"{self._version_path(version)}/{name}"
+        write_table(df, path, name)
+        return read_table(self.spark, path, name)
+
     def publish(self, version: str) -> None:
         """Make a written version the live warehouse (one atomic file create)."""
         self.fs.touch(f"{self._version_path(version)}/{MARKER}", version)
@@ -166,7 +194,14 @@ class WarehouseStore:
 
     def read_version(self, version: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
         base = self._version_path(version)
-        return {name: read_table(self.spark, f"{base}/{name}", name) for name in tables}
+        published = self.fs.exists(f"{base}/{MARKER}")
+        opened = _OPENED.setdefault((id(self.spark), base), {}) if published else {}
+        out = {}
+        for name in tables:
+            if name not in opened:
+                opened[name] = read_table(self.spark, f"{base}/{name}", name)
+            out[name] = opened[name]
+        return out
 
     def read_live(self, tables: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame] | None:
         version = self.live_version()
