@@ -32,6 +32,12 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return L.stored_warehouse(spark, source_dir)
 
 
+def _with_dims(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Sources plus the loaded dimensions of this snapshot (for fact builds and maintenance)."""
+    loaded = L.stored_warehouse(spark, source_dir)
+    return _build(spark, source_dir).with_stored_dimensions(loaded.tables())
+
+
 # ---------------------------------------------------------------- warehouse tables
 
 
@@ -80,15 +86,15 @@ def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).fact_rental
+    return _with_dims(spark, source_dir).fact_rental
 
 
 def fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).fact_payment
+    return _with_dims(spark, source_dir).fact_payment
 
 
 def unmapped_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).unmapped_payments
+    return _with_dims(spark, source_dir).unmapped_payments
 
 
 # ---------------------------------------------------------------- reports
@@ -310,7 +316,7 @@ def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _build(spark, source_dir)
+    w = _with_dims(spark, source_dir)
     return M.customer_scd2(w.sources["renter"], w.location_map)
 
 
@@ -320,16 +326,16 @@ def point_in_time_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _build(spark, source_dir)
+    w = _with_dims(spark, source_dir)
     return M.dimension_upsert(w.sources["renter"], w.location_map)
 
 
 def fact_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.fact_append_new(_build(spark, source_dir))
+    return M.fact_append_new(_with_dims(spark, source_dir))
 
 
 def late_return_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.late_return_update(_build(spark, source_dir))
+    return M.late_return_update(_with_dims(spark, source_dir))
 
 
 def standardize_locations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,17 @@ from reelhouse.sources.readers import SourceSet
 from reelhouse.sources.schemas import WAREHOUSE_TABLES
 
 
+# Load order in levels: each table refers only to tables of earlier levels.
+LOAD_LEVELS: tuple[tuple[str, ...], ...] = (
+    ("dim_date", "dim_location", "dim_language", "dim_category", "dim_actor"),
+    ("dim_customer", "dim_film", "dim_store"),
+    ("bridge_film_actor", "dim_staff"),
+    ("fact_rental", "fact_payment"),
+)
+
+DIMENSION_TABLES = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("fact_"))
+
+
 class Warehouse:
     """Dimensions, bridge and facts built from one set of source tables."""
 
@@ -52,6 +64,16 @@ class Warehouse:
         """A warehouse over already built tables (for example, read back from storage)."""
         return cls(spark, None, stored=tables)
 
+    def with_stored_dimensions(self, stored: Mapping[str, DataFrame]) -> "Warehouse":
+        """A warehouse over the same sources that looks up already loaded dimensions.
+
+        Facts and maintenance jobs built on it join the stored dimension
+        tables instead of rebuilding them, as a load does after its
+        dimension step.
+        """
+        dims = {name: stored[name] for name in DIMENSION_TABLES if name in stored}
+        return type(self)(self.spark, self.sources, self.calendar_start, self.calendar_end, stored=dims)
+
     def _src(self, name: str) -> DataFrame:
         return self.sources[name]
 
@@ -197,13 +219,19 @@ class Warehouse:
         written: dict[str, DataFrame] = {}
         self.final_rentals.persist()
         try:
-            for name in WAREHOUSE_TABLES:
-                stored = write(name, getattr(self, name))
-                self.__dict__[name] = stored
-                written[name] = stored
+            # Tables of one level depend only on earlier levels; their jobs are
+            # submitted together so small dimension jobs share the cluster.
+            for level in LOAD_LEVELS:
+                plans = {name: getattr(self, name) for name in level}
+                with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                    futures = {name: pool.submit(write, name, df) for name, df in plans.items()}
+                    for name in level:
+                        stored = futures[name].result()
+                        self.__dict__[name] = stored
+                        written[name] = stored
         finally:
             self.final_rentals.unpersist()
-        return written
+        return {name: written[name] for name in WAREHOUSE_TABLES}
 
     def register_views(self) -> None:
         """Register the twelve tables as temporary views for ad-hoc SQL."""
