@@ -346,3 +346,13 @@ def standardize_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 def primary_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = SourceSet(spark, source_dir)
     return D.primary_category(s["film"], s["category"])
+
+
+def drill_across_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals beside payments and revenue for every film."""
+    return R.drill_across_by(_wh(spark, source_dir), "film")
+
+
+def drill_across_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals beside payments and revenue for every store (the store owning the copy)."""
+    return R.drill_across_by(_wh(spark, source_dir), "store")
