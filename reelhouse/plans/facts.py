@@ -9,8 +9,8 @@ build in one pass of joins.
 Joins run fact-first. The fact side is the large one; the planner decides
 per join whether the dimension side is small enough to broadcast. The house
 account holds about a tenth of all rentals and payments, so the customer
-lookup has one hot key; with adaptive execution on, Spark splits the hot
-shuffle partition of a sort-merge join across several tasks.
+lookup salts its hot keys (``operators.keys.salted_lookup``) and spreads
+each over several tasks instead of one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.columns import date_key, elapsed_days, overdue_days
 from reelhouse.operators.dedupe import earliest_rows, latest_rows
-from reelhouse.operators.keys import ensure_present, lookup
+from reelhouse.operators.keys import ensure_present, lookup, salted_lookup
 
 RENTAL_FACT_COLUMNS = (
     "rental_id", "rental_date_key", "return_date_key", "customer_key", "film_key", "store_key", "staff_key",
@@ -83,7 +83,7 @@ def rental_fact_from_final(
     """The rental fact from final rental rows (see ``fact_rental``)."""
     kept = final.where(F.col("rental_date").isNotNull())
     with_copy = kept.join(copies(inventory, films), "inventory_id", "inner")
-    keyed = lookup(with_copy, customer_map, "customer_id", "customer_key")
+    keyed = salted_lookup(with_copy, customer_map, "customer_id", "customer_key", probe=kept)
     keyed = lookup(keyed, stores, "store_id", "store_key")
     keyed = lookup(keyed, staff, "staff_id", "staff_key")
     keyed = ensure_present(
@@ -149,7 +149,7 @@ def payment_mapping(
     )
     rental_keys = rental_copy.join(copy_keys, "_inventory_id", "left").select("rental_id", "film_key", "store_key")
     with_rental = kept.join(rental_keys, "rental_id", "left")
-    keyed = lookup(with_rental, customer_map, "customer_id", "customer_key")
+    keyed = salted_lookup(with_rental, customer_map, "customer_id", "customer_key", probe=kept)
     return lookup(keyed, staff, "staff_id", "staff_key")
 
 
