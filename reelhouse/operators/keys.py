@@ -109,6 +109,59 @@ def lookup(
     return df.join(m, df[on] == m["_lookup_id"], how).drop("_lookup_id")
 
 
+def hot_keys(
+    probe: DataFrame,
+    on: str,
+    hot_share: float = 0.01,
+    sample_fraction: float = 0.01,
+    seed: int = 17,
+    min_sampled_rows: int = 50,
+) -> list:
+    """Keys holding at least ``hot_share`` of a sample of ``probe``.
+
+    A key must also have ``min_sampled_rows`` sampled rows, so small inputs
+    (where no task is overloaded anyway) and sampling noise give no hot
+    keys. At most ``1 / hot_share`` keys qualify, so the list is small and
+    bounded.
+    It is computed once and used as a literal, so every side of a join sees
+    the same hot keys even if part of a plan is recomputed after a lost
+    executor. The sample only chooses keys; it never removes rows.
+    """
+    sampled = probe.select(on).sample(fraction=sample_fraction, seed=seed)
+    per_key = sampled.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    # the sample's size: a one-row aggregate attached to every key row
+    total = sampled.agg(F.count(F.lit(1)).alias("_total"))
+    return [
+        r[0]
+        for r in per_key.crossJoin(F.broadcast(total))
+        .where(
+            (F.col("_n") >= F.col("_total") * F.lit(hot_share))
+            & (F.col("_n") >= F.lit(min_sampled_rows))
+            & F.col(on).isNotNull()
+        )
+        .select(on)
+        .collect()
+    ]
+
+
+def salt_rows(df: DataFrame, on: str, hot: list, salts: int, salt: str = "_salt") -> DataFrame:
+    """Add ``salt``: a hash of the row in [0, salts) for hot keys, 0 for the rest."""
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.withColumn(
+        salt, F.when(F.col(on).isin(hot), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+
+
+def repeat_for_salts(df: DataFrame, on: str, hot: list, salts: int, salt: str = "_salt") -> DataFrame:
+    """Repeat the rows of hot keys once per salt value; other rows get salt 0."""
+    return df.withColumn(
+        salt,
+        F.explode(
+            F.when(F.col(on).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    )
+
+
 def salted_lookup(
     df: DataFrame,
     key_map: DataFrame,
@@ -125,44 +178,16 @@ def salted_lookup(
 
     When one natural key holds a large share of the rows (a house account,
     a default store), a shuffle join sends all of its rows to one task.
-    Here keys holding at least ``hot_share`` of a small sample of ``df`` are
-    hot: there are at most ``1 / hot_share`` of them, so their list is
-    collected and used as a literal. Rows of hot keys get a salt in ``[0, salts)`` taken from a
-    hash of the row; the map rows of hot keys are repeated once per salt;
-    all other keys keep salt 0. The join on (key, salt) then splits each hot
-    key over ``salts`` tasks. Every row is kept; the sample only chooses
-    which keys to split. ``probe`` is a cheaper frame with the same key
-    distribution to sample from (by default ``df`` itself).
+    Keys found hot by ``hot_keys`` (sampling ``probe``, by default ``df``)
+    get a salt per row, the map rows of those keys are repeated once per
+    salt, and the join on (key, salt) splits each hot key over ``salts``
+    tasks. Every row is kept.
     """
     map_on = map_on or on
-    sampled = (probe if probe is not None else df).select(on).sample(fraction=sample_fraction, seed=seed)
-    per_key = sampled.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    # the sample's size: a one-row aggregate attached to every key row
-    total = sampled.agg(F.count(F.lit(1)).alias("_total"))
-    # At most 1 / hot_share keys qualify, so the list is small and bounded. It
-    # is fixed here once, so both sides of the join see the same hot keys even
-    # if part of the plan is recomputed after a lost executor.
-    hot_ids = [
-        r[0]
-        for r in per_key.crossJoin(F.broadcast(total))
-        .where((F.col("_n") >= F.col("_total") * F.lit(hot_share)) & F.col(on).isNotNull())
-        .select(on)
-        .collect()
-    ]
-    if not hot_ids:
+    hot = hot_keys(probe if probe is not None else df, on, hot_share, sample_fraction, seed)
+    if not hot:
         return lookup(df, key_map, on, key, map_on)
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn(
-        "_salt", F.when(F.col(on).isin(hot_ids), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    )
-    m = key_map.select(F.col(map_on).alias("_lookup_id"), F.col(key))
-    m = m.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_lookup_id").isin(hot_ids), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    )
+    salted = salt_rows(df, on, hot, salts)
+    m = repeat_for_salts(key_map.select(F.col(map_on).alias("_lookup_id"), F.col(key)), "_lookup_id", hot, salts)
     joined = salted.join(m, (salted[on] == m["_lookup_id"]) & (salted["_salt"] == m["_salt"]), "left")
     return joined.drop("_lookup_id", "_salt")

@@ -40,10 +40,10 @@ def test_salted_lookup_equals_plain_lookup_with_a_hot_key(spark):
     from reelhouse.operators.keys import lookup, salted_lookup
 
     # a third of the rows share customer 1
-    rows = [(i, 1 if i % 3 == 0 else i % 50 + 2) for i in range(3000)] + [(3001, None), (3002, 999)]
+    rows = [(i, 1 if i % 3 == 0 else i % 50 + 2) for i in range(30000)] + [(30001, None), (30002, 999)]
     facts = spark.createDataFrame(rows, "rental_id long, customer_id long")
     dim = spark.createDataFrame([(c, c * 10) for c in range(1, 60)], "customer_id long, customer_key long")
-    salted = salted_lookup(facts, dim, "customer_id", "customer_key", salts=8, sample_fraction=0.5)
+    salted = salted_lookup(facts, dim, "customer_id", "customer_key", salts=8, sample_fraction=0.05)
     plain = lookup(facts, dim, "customer_id", "customer_key")
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
     assert "_salt" in salted._jdf.queryExecution().analyzed().toString()
