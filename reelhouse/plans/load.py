@@ -41,11 +41,41 @@ def _sources(spark: SparkSession, source_dir: str) -> SourceSet:
     return sources
 
 
+def builder_version() -> str:
+    """A digest of the code that decides what the warehouse tables contain.
+
+    Loads are stored per source snapshot and per builder version, so a
+    change to a builder never serves tables built by the old code.
+    """
+    import hashlib
+    from importlib import resources
+
+    digest = hashlib.sha256()
+    package = resources.files("reelhouse")
+    for module in BUILDER_MODULES:
+        digest.update(package.joinpath(module).read_bytes())
+    return digest.hexdigest()[:12]
+
+
+BUILDER_MODULES = (
+    "functions/columns.py",
+    "operators/dedupe.py",
+    "operators/keys.py",
+    "plans/dimensions.py",
+    "plans/facts.py",
+    "plans/warehouse.py",
+    "sources/readers.py",
+    "sources/schemas.py",
+    "sources/storage.py",
+)
+
+
 def snapshot_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
-    """The store that holds loads of this exact source snapshot."""
+    """The store that holds loads of this exact source snapshot by this builder version."""
     fs = FileSystem(spark, source_dir)
     fingerprint = fs.fingerprint([table_path(source_dir, t) for t in SOURCE_TABLES])
-    return WarehouseStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/snapshots/{fingerprint}")
+    root = f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/snapshots/{fingerprint}-{builder_version()}"
+    return WarehouseStore(spark, root)
 
 
 def load_into(store: WarehouseStore, w: Warehouse) -> str:
