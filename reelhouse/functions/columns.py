@@ -68,6 +68,11 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
     return floor_div(micros_between(start, end), MICROS_PER_DAY).cast(T.IntegerType())
 
 
+def calendar_days(start: str | Column, end: str | Column) -> Column:
+    """Calendar days from the start date to the end date (23:00 to 01:00 the next day is 1)."""
+    return F.datediff(F.to_date(col(end)), F.to_date(col(start))).cast(T.IntegerType())
+
+
 def overdue_days(duration: str | Column, allowed: str | Column) -> Column:
     """max(duration - allowed, 0); NULL while the duration is NULL."""
     d = col(duration)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions.columns import date_key, elapsed_days, overdue_days
+from reelhouse.functions.columns import calendar_days, date_key, elapsed_days, overdue_days
 from reelhouse.operators.dedupe import earliest_rows, latest_rows
 from reelhouse.operators.keys import ensure_present, lookup, salted_lookup
 
@@ -53,9 +53,16 @@ def kept_payments(payment: DataFrame) -> DataFrame:
     return earliest_rows(payment, ["payment_id"], [F.col("last_update")])
 
 
-def rental_measures(rental_date: str, return_date: str, allowed: str) -> list:
-    """Return key, duration, lateness and overdue days; NULL while open."""
-    duration = elapsed_days(rental_date, return_date)
+DAY_COUNTS = {"elapsed": elapsed_days, "calendar": calendar_days}
+
+
+def rental_measures(rental_date: str, return_date: str, allowed: str, day_count: str = "elapsed") -> list:
+    """Return key, duration, lateness and overdue days; NULL while open.
+
+    ``day_count`` is 'elapsed' (whole 24-hour periods, the default) or
+    'calendar' (difference of the two dates).
+    """
+    duration = DAY_COUNTS[day_count](rental_date, return_date)
     return [
         date_key(return_date).alias("return_date_key"),
         duration.alias("rental_duration_days"),
@@ -79,6 +86,7 @@ def rental_fact_from_final(
     customer_map: DataFrame,
     stores: DataFrame,
     staff: DataFrame,
+    day_count: str = "elapsed",
 ) -> DataFrame:
     """The rental fact from final rental rows (see ``fact_rental``)."""
     kept = final.where(F.col("rental_date").isNotNull())
@@ -102,7 +110,7 @@ def rental_fact_from_final(
         "store_key",
         "staff_key",
         "inventory_id",
-        *rental_measures("rental_date", "return_date", "rental_duration"),
+        *rental_measures("rental_date", "return_date", "rental_duration", day_count),
         F.lit(1).alias("rental_count"),
         F.col("rental_date").alias("rental_date_actual"),
         F.col("return_date").alias("return_date_actual"),

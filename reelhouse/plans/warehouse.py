@@ -47,8 +47,12 @@ class Warehouse:
         calendar_start: dt.date | None = None,
         calendar_end: dt.date | None = None,
         stored: Mapping[str, DataFrame] | None = None,
+        day_count: str = "elapsed",
     ):
+        """``day_count`` chooses how rental durations count days: 'elapsed'
+        24-hour periods (default) or 'calendar' date differences."""
         self.spark = spark
+        self.day_count = day_count
         self.sources = sources if sources is not None else {}
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
@@ -72,7 +76,9 @@ class Warehouse:
         dimension step.
         """
         dims = {name: stored[name] for name in DIMENSION_TABLES if name in stored}
-        return type(self)(self.spark, self.sources, self.calendar_start, self.calendar_end, stored=dims)
+        return type(self)(
+            self.spark, self.sources, self.calendar_start, self.calendar_end, stored=dims, day_count=self.day_count
+        )
 
     def _src(self, name: str) -> DataFrame:
         return self.sources[name]
@@ -177,7 +183,7 @@ class Warehouse:
             "fact_rental",
             lambda: FX.rental_fact_from_final(
                 self.final_rentals, self._src("inventory"), self.dim_film, self.customer_map, self.dim_store,
-                self.dim_staff,
+                self.dim_staff, self.day_count,
             ),
         )
 

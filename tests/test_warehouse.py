@@ -129,3 +129,11 @@ def test_empty_facts(spark):
     from reelhouse.plans.audits import rental_fk_check
 
     assert tuple(rental_fk_check(w).first()) == (None, None, None, None, None)
+
+
+def test_calendar_day_count_option(spark):
+    rentals = [rental(1, 100, 1, 1, D(2021, 3, 1, 23), D(2021, 3, 4, 1))]
+    elapsed = Warehouse(spark, sources(spark, rental=rentals))
+    calendar = Warehouse(spark, sources(spark, rental=rentals), day_count="calendar")
+    assert elapsed.fact_rental.first().rental_duration_days == 2
+    assert calendar.fact_rental.first().rental_duration_days == 3
