@@ -12,7 +12,7 @@ they shuffle each side once on the id and never fan out.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,3 +144,41 @@ def rule_issues(sources: Mapping[str, DataFrame], rule_id: str) -> DataFrame:
 def error_log(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The error table: issues of all eleven rules in one schema."""
     return union_issues(*[r.issues for results in all_rules(sources).values() for r in results])
+
+
+# Rules that can clean the sources of a load, and the source table each one rewrites.
+CLEANING_RULES = {
+    "dq_rental_date": "rental",
+    "dq_return_date": "rental",
+    "dq_film_ref": "rental",
+    "dq_payment_amount": "payment",
+    "dq_payment_rental_ref": "payment",
+    "dq_duplicate_payments": "payment",
+    "dq_duplicate_rentals": "rental",
+    "dq_email": "renter",
+}
+
+
+def cleaned_sources(sources: Mapping[str, DataFrame], rules: Sequence[str]) -> dict[str, DataFrame]:
+    """The sources with the passing rows of the chosen rules in place of the raw rows.
+
+    Rules apply in the order given, each to the output of the previous ones
+    for its table, so a load can, for example, reject payments with no
+    amount and blank returns before the rental. dq_customer_ref cleans both
+    rentals and payments. Rules left out keep the default load behaviour.
+    """
+    out = dict(sources)
+    for rule in rules:
+        if rule == "dq_customer_ref":
+            rentals, payments = dq_customer_ref(out["rental"], out["payment"], out["renter"])
+            out["rental"], out["payment"] = rentals.passed, payments.passed
+            continue
+        table = CLEANING_RULES[rule]
+        if rule == "dq_film_ref":
+            result = dq_film_ref(out["rental"], out["inventory"], out["film"])
+        elif rule == "dq_payment_rental_ref":
+            result = dq_payment_rental_ref(out["payment"], out["rental"])
+        else:
+            result = globals()[rule](out[table])
+        out[table] = result.passed.select(*sources[table].columns)
+    return out

@@ -137,3 +137,16 @@ def test_calendar_day_count_option(spark):
     calendar = Warehouse(spark, sources(spark, rental=rentals), day_count="calendar")
     assert elapsed.fact_rental.first().rental_duration_days == 2
     assert calendar.fact_rental.first().rental_duration_days == 3
+
+
+def test_load_from_rule_cleaned_sources(spark):
+    from reelhouse.plans.data_quality import cleaned_sources
+
+    rentals = [rental(1, 101, 1, 1, D(2021, 3, 1)), rental(2, 100, 2, 2, D(2021, 3, 2, 10), D(2021, 3, 2, 9))]
+    payments = [payment(10, 1, 1, 1, money(0), D(2021, 3, 1)), payment(11, 2, 2, 2, money(3), D(2021, 3, 2))]
+    raw = sources(spark, rental=rentals, payment=payments)
+    clean = cleaned_sources(raw, ["dq_return_date", "dq_payment_amount"])
+    w = Warehouse(spark, clean)
+    assert rows(w.fact_payment, "payment_id") == [(11,)]
+    assert rows(w.fact_rental, "rental_id", "return_date_key", "rental_duration_days") == [(1, None, None), (2, None, None)]
+    assert rows(Warehouse(spark, raw).fact_payment, "payment_id") == [(10,), (11,)]
