@@ -20,7 +20,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from reelhouse.plans.audits import constraint_check, table_row_counts
@@ -93,14 +92,9 @@ def load_into(store: WarehouseStore, w: Warehouse) -> str:
     return version
 
 
-def dropped_payment_count(w: Warehouse, stored: dict[str, DataFrame]) -> int:
-    """Payments the load dropped for a missing key: source ids minus fact rows."""
-    row = (
-        w.sources["payment"].agg(F.count_distinct("payment_id").alias("ids"))
-        .crossJoin(stored["fact_payment"].agg(F.count(F.lit(1)).alias("rows")))
-        .first()
-    )
-    return int(row["ids"] - row["rows"])
+def dropped_payment_count(store: WarehouseStore, version: str) -> int:
+    """Payments the load dropped for a missing key, from the stored list of them."""
+    return store.read_version(version, ["unmapped_payments"])["unmapped_payments"].count()
 
 
 def full_refresh(spark: SparkSession, source_dir: str, store: WarehouseStore | None = None) -> DataFrame:
@@ -117,7 +111,7 @@ def full_refresh(spark: SparkSession, source_dir: str, store: WarehouseStore | N
     store.publish(version)
     stored = store.read_version(version)
     log.info("full_refresh: published %s; %d payments dropped for a missing key", version,
-             dropped_payment_count(w, stored))
+             dropped_payment_count(store, version))
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
     return table_row_counts(stored)

@@ -220,10 +220,13 @@ class Warehouse:
         later builder then looks up the stored dimensions instead of
         recomputing them, so every table is computed once and the facts'
         plans start from Parquet. The final rental rows, which both facts
-        use, are kept for the duration of the load.
+        use, and the payment mapping, which gives the fact and the dropped
+        payments, are kept for the duration of the load. The dropped
+        payments are written too, as ``unmapped_payments``.
         """
         written: dict[str, DataFrame] = {}
         self.final_rentals.persist()
+        self.payment_mapping.persist()
         try:
             # Tables of one level depend only on earlier levels; their jobs are
             # submitted together so small dimension jobs share the cluster.
@@ -235,8 +238,11 @@ class Warehouse:
                         stored = futures[name].result()
                         self.__dict__[name] = stored
                         written[name] = stored
+            # the payments the fact dropped, from the same mapping, kept beside it
+            self.__dict__["unmapped_payments"] = write("unmapped_payments", self.unmapped_payments)
         finally:
             self.final_rentals.unpersist()
+            self.payment_mapping.unpersist()
         return {name: written[name] for name in WAREHOUSE_TABLES}
 
     def register_views(self) -> None:
