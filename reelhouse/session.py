@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     folder = tempfile.mkdtemp(prefix="reelhouse-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", folder)

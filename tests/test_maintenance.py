@@ -107,3 +107,33 @@ def test_point_in_time_lookup_picks_the_valid_version(spark):
     got = sorted(map(tuple, M.point_in_time_lookup(w.fact_rental, w.dim_customer, scd).collect()))
     assert got == [(1, 1, 1), (2, 1, 2), (3, 1, None)]
     assert money(1) == money("1.00")
+
+
+def test_late_returns_rewrite_only_their_month(spark, small_dir):
+    import glob
+    import os
+
+    from reelhouse.plans.maintenance import rental_month, rewrite_affected_months
+    from reelhouse.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    w = Warehouse.from_folder(spark, small_dir)
+    fact = spark.createDataFrame(w.fact_rental.collect(), w.fact_rental.schema)
+    path = scratch_folder(spark, "test-months")
+    rental_month(fact).write.partitionBy("rental_month").parquet(path)
+    one = fact.where("return_date_key IS NULL").orderBy("rental_id").first()
+    month = one.rental_date_key // 100
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rental_month=*/*.parquet")}
+
+    returns = spark.createDataFrame([(one.rental_id, one.rental_date_actual + dt.timedelta(days=9))],
+                                    "rental_id long, return_date timestamp_ntz")
+    updated = M.apply_late_returns(fact, returns)
+    rewrite_affected_months(updated, returns, path)
+
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rental_month=*/*.parquet")}
+    untouched = [f for f in before if f"rental_month={month}/" not in f]
+    assert untouched and all(after.get(f) == before[f] for f in untouched)
+    stored = spark.read.parquet(path).drop("rental_month")
+    assert sorted(map(tuple, stored.select(*fact.columns).collect())) == sorted(map(tuple, updated.collect()))
+    row = stored.where(f"rental_id = {one.rental_id}").first()
+    assert row.rental_duration_days == 9 and row.return_date_key is not None
