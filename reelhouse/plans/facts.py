@@ -87,11 +87,18 @@ def rental_fact_from_final(
     stores: DataFrame,
     staff: DataFrame,
     day_count: str = "elapsed",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """The rental fact from final rental rows (see ``fact_rental``)."""
+    """The rental fact from final rental rows (see ``fact_rental``).
+
+    ``probe`` is a frame with the rentals' customer_id distribution (the raw
+    source) to find hot customers from; by default the final rows.
+    """
     kept = final.where(F.col("rental_date").isNotNull())
     with_copy = kept.join(copies(inventory, films), "inventory_id", "inner")
-    keyed = salted_lookup(with_copy, customer_map, "customer_id", "customer_key", probe=kept)
+    keyed = salted_lookup(
+        with_copy, customer_map, "customer_id", "customer_key", probe=probe if probe is not None else kept
+    )
     keyed = lookup(keyed, stores, "store_id", "store_key")
     keyed = lookup(keyed, staff, "staff_id", "staff_key")
     keyed = ensure_present(
@@ -142,6 +149,7 @@ def payment_mapping(
     customer_map: DataFrame,
     stores: DataFrame,
     staff: DataFrame,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Kept payment rows with all four keys looked up (any may be NULL).
 
@@ -157,7 +165,9 @@ def payment_mapping(
     )
     rental_keys = rental_copy.join(copy_keys, "_inventory_id", "left").select("rental_id", "film_key", "store_key")
     with_rental = kept.join(rental_keys, "rental_id", "left")
-    keyed = salted_lookup(with_rental, customer_map, "customer_id", "customer_key", probe=kept)
+    keyed = salted_lookup(
+        with_rental, customer_map, "customer_id", "customer_key", probe=probe if probe is not None else kept
+    )
     return lookup(keyed, staff, "staff_id", "staff_key")
 
 

@@ -183,7 +183,7 @@ class Warehouse:
             "fact_rental",
             lambda: FX.rental_fact_from_final(
                 self.final_rentals, self._src("inventory"), self.dim_film, self.customer_map, self.dim_store,
-                self.dim_staff, self.day_count,
+                self.dim_staff, self.day_count, probe=self._src("rental"),
             ),
         )
 
@@ -191,7 +191,7 @@ class Warehouse:
     def payment_mapping(self) -> DataFrame:
         return FX.payment_mapping(
             self.kept_payments, self.final_rentals, self._src("inventory"), self.dim_film, self.customer_map,
-            self.dim_store, self.dim_staff,
+            self.dim_store, self.dim_staff, probe=self._src("payment"),
         )
 
     @cached_property
@@ -226,11 +226,14 @@ class Warehouse:
         """
         written: dict[str, DataFrame] = {}
         self.final_rentals.persist()
-        self.payment_mapping.persist()
+        kept: list[DataFrame] = []
         try:
             # Tables of one level depend only on earlier levels; their jobs are
             # submitted together so small dimension jobs share the cluster.
             for level in LOAD_LEVELS:
+                if "fact_payment" in level:
+                    # built now, over the stored dimensions, and kept for the dropped list
+                    kept.append(self.payment_mapping.persist())
                 plans = {name: getattr(self, name) for name in level}
                 with ThreadPoolExecutor(max_workers=len(level)) as pool:
                     futures = {name: pool.submit(write, name, df) for name, df in plans.items()}
@@ -242,7 +245,8 @@ class Warehouse:
             self.__dict__["unmapped_payments"] = write("unmapped_payments", self.unmapped_payments)
         finally:
             self.final_rentals.unpersist()
-            self.payment_mapping.unpersist()
+            for df in kept:
+                df.unpersist()
         return {name: written[name] for name in WAREHOUSE_TABLES}
 
     def register_views(self) -> None:
