@@ -150,15 +150,71 @@ def constraint_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         ]
         parts.append(one_pass.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
 
-        for column, (target, target_column) in rules.foreign_keys.items():
-            missing = _missing_count(df, column, tables[target], target_column, null_counts=False)
-            parts.append(missing.select(*_check_row(table, "foreign_key", column, target, F.col("missing"))))
+    parts.append(_foreign_key_checks(tables))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def _foreign_key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every declared foreign key's violations, one pass per referring table.
+
+    Each table's references are exploded into (column, key) pairs and
+    counted per key in a partial aggregation, so a table is read once
+    whatever its number of foreign keys and only distinct keys are
+    shuffled. One join against the union of the target tables' keys then
+    finds the references without a target row; NULL references pass.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    refs = None
+    for table, rules in WAREHOUSE_CONSTRAINTS.items():
+        if not rules.foreign_keys:
+            continue
+        pairs = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(column).alias("column_name"),
+                        F.lit(target).alias("target"),
+                        F.col(column).cast("bigint").alias("key"),
+                    )
+                    for column, (target, _) in rules.foreign_keys.items()
+                ]
+            )
+        )
+        per_key = (
+            tables[table].select(pairs.alias("r"))
+            .select("r.*")
+            .where(F.col("key").isNotNull())
+            .groupBy("column_name", "target", "key")
+            .agg(_count_all().alias("_rows"))
+            .withColumn("table_name", F.lit(table))
+        )
+        refs = per_key if refs is None else refs.unionByName(per_key)
+    target_keys = None
+    for target, column in sorted({tc for r in WAREHOUSE_CONSTRAINTS.values() for tc in r.foreign_keys.values()}):
+        keys = tables[target].select(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("key"))
+        target_keys = keys if target_keys is None else target_keys.unionByName(keys)
+    missing = (
+        refs.join(target_keys.distinct().withColumn("_hit", F.lit(True)), ["target", "key"], "left")
+        .where(F.col("_hit").isNull())
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("_rows").alias("v"))
+    )
+    declared = spark.createDataFrame(
+        [(t, c, target) for t, r in WAREHOUSE_CONSTRAINTS.items() for c, (target, _) in r.foreign_keys.items()],
+        "table_name string, column_name string, detail string",
+    )
+    return declared.join(missing, ["table_name", "column_name"], "left").select(
+        "table_name",
+        F.lit("foreign_key").alias("kind"),
+        "column_name",
+        "detail",
+        F.coalesce(F.col("v").cast("bigint"), F.lit(0).cast("bigint")).alias("violations"),
+    )
+
+
 KEY_MAP_SOURCES = (
     ("dim_customer", "customer_id", "customer_key"),
     ("dim_language", "language_id", "language_key"),
