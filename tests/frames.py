@@ -29,7 +29,11 @@ def money(x) -> Decimal:
 
 def base_tables(spark: SparkSession) -> dict[str, list[dict]]:
     """A tiny, clean chain: 2 languages, 2 categories, 2 cities, 3 addresses, 2 stores,
-    2 staff, 2 customers, 2 actors, 2 films, 3 copies; no rentals or payments."""
+    2 staff, 2 customers, 2 actors, 2 films, 3 copies; no rentals or payments.
+
+    All names, e-mail addresses, street addresses and phone numbers here are
+    made up for the tests.
+    """
     return {
         "film_language": [{"language_id": 1, "name": "English  "}, {"language_id": 2, "name": " French"}],
         "category": [{"category_id": 1, "name": "Drama"}, {"category_id": 2, "name": "Action "}],

@@ -67,6 +67,7 @@ def test_round_ratio_edges(spark):
 
 
 def test_names_titles_and_emails(spark):
+    # names, places and e-mail addresses made up for the test
     df = spark.createDataFrame(
         [("Ann", "Lee", " são  paulo ", "a@b.co"), ("Bo", None, "NEW YORK", " a@b.co"), (None, "X", "x", "a@@b.co")],
         "f string, l string, c string, e string",

@@ -18,6 +18,7 @@ D = dt.datetime
 
 
 def renter(cid, email, address, active, updated, created=D(2020, 1, 1)):
+    """A renter row; the names and e-mail addresses are made up for the tests."""
     return {"customer_id": cid, "store_id": 1, "first_name": "A", "last_name": f"N{cid}", "email": email,
             "address_id": address, "active": active, "create_date": created, "last_update": updated}
 

@@ -38,7 +38,7 @@ def test_staged_load_with_violations_leaves_live_untouched(spark, small_dir):
 
 
 def test_schema_mismatch_fails_before_reading(spark, small_dir, tmp_path):
-    # a copy of the film table with one column of another type, made up for the test
+    # a copy of the language table with its id stored as text, made up for the test
     spark.read.parquet(os.path.join(small_dir, "film_language.parquet")).selectExpr(
         "CAST(language_id AS string) AS language_id", "name", "last_update"
     ).write.parquet(str(tmp_path / "film_language.parquet"))
