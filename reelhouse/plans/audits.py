@@ -46,28 +46,36 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _missing_count(referring: DataFrame, column: str, target: DataFrame, target_column: str,
-                   null_counts: bool) -> Column | DataFrame:
-    """One-row frame: rows of ``referring`` whose ``column`` has no target row.
+def _fk_check(fact: DataFrame, checks: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """One row: per check, fact rows whose key has no target row (NULL counts).
 
-    With ``null_counts`` a NULL reference counts as missing; otherwise it
-    passes. The sum is NULL when ``referring`` is empty.
+    The fact is read once: its keys are exploded into (check, key) pairs and
+    counted per key in a partial aggregation, then one join against all
+    target keys finds the missing ones. Every count is NULL when the fact
+    is empty.
     """
-    per_key = referring.groupBy(F.col(column).alias("_ref")).agg(_count_all().alias("_rows"))
-    keys = target.select(F.col(target_column).alias("_ref")).distinct().withColumn("_hit", F.lit(True))
-    joined = per_key.join(keys, "_ref", "left")
-    missing = F.col("_hit").isNull() if null_counts else (F.col("_hit").isNull() & F.col("_ref").isNotNull())
-    return joined.agg(F.sum(F.when(missing, F.col("_rows")).otherwise(F.lit(0))).cast("bigint").alias("missing"))
-
-
-def _fk_check(fact: DataFrame, checks: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
-    row = None
-    for out_name, column, target, target_column in checks:
-        part = _missing_count(fact, column, target, target_column, null_counts=True).withColumnRenamed(
-            "missing", out_name
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(name).alias("check"), F.col(column).cast("bigint").alias("key"))
+                for name, column, _, _ in checks
+            ]
         )
-        row = part if row is None else row.crossJoin(part)
-    return row
+    )
+    per_key = fact.select(pairs.alias("r")).select("r.*").groupBy("check", "key").agg(_count_all().alias("_rows"))
+    targets = None
+    for name, _, target, target_column in checks:
+        keys = target.select(F.lit(name).alias("check"), F.col(target_column).cast("bigint").alias("key")).distinct()
+        targets = keys if targets is None else targets.unionByName(keys)
+    joined = per_key.join(targets.withColumn("_hit", F.lit(True)), ["check", "key"], "left")
+    return joined.agg(
+        *[
+            F.sum(F.when((F.col("check") == name) & F.col("_hit").isNull(), F.col("_rows")).otherwise(F.lit(0)))
+            .cast("bigint")
+            .alias(name)
+            for name, _, _, _ in checks
+        ]
+    )
 
 
 def rental_fk_check(w: Warehouse) -> DataFrame:
