@@ -26,13 +26,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.chains import chain_probabilities, move_gradient
 from reelhouse.llm.texts import add_columns, once_per_worker, strings
 
 PIECE = 24
 WORDS = regex.compile(r"\p{L}{1,%d}" % PIECE)
 FEATURES = 1 << 16
-#: Positions of a chain that are multiplied out together.
-BLOCK = 64
 #: Words whose scores a worker remembers.
 REMEMBERED = 200_000
 UNKNOWN = "und"
@@ -96,69 +95,6 @@ class Model:
         return self.table[[known[w] for w in words]]
 
 
-def word_probabilities(
-    moves: np.ndarray, potentials: np.ndarray, sizes: np.ndarray, ahead: np.ndarray | None = None
-) -> np.ndarray:
-    """Forward-backward over many chains that lie one after another.
-
-    ``moves`` and ``potentials`` are not logarithms; ``sizes`` are the chains'
-    lengths, none 0. Chains are cut into blocks of ``BLOCK`` words. All blocks
-    advance together: once to find what each does to any state before it, and
-    once more with the state that really comes in. The result is exact.
-    ``ahead``, if given, receives each word's share from itself and the rest
-    of its chain, without the words before it.
-    """
-    n_states = len(moves)
-    blocks_of = -(-sizes // BLOCK)
-    first = np.concatenate([[0], np.cumsum(blocks_of)[:-1]])
-    n = int(blocks_of.sum())
-    chain = np.repeat(np.arange(len(sizes)), blocks_of)
-    order = np.arange(n) - first[chain]
-    start = (np.cumsum(sizes) - sizes)[chain] + order * BLOCK
-    length = np.minimum(sizes[chain] - order * BLOCK, BLOCK)
-    at = np.minimum(start[:, None] + np.arange(BLOCK)[None, :], len(potentials) - 1)
-    there = np.arange(BLOCK)[None, :] < length[:, None]
-    local = potentials[at].astype(np.float64)
-
-    through = np.broadcast_to(np.eye(n_states), (n, n_states, n_states)).copy()
-    steps = int(length.max())
-    for k in range(steps):
-        on = there[:, k]
-        step = through[on] @ moves * local[on, k, None, :]
-        through[on] = step / step.sum(axis=(1, 2), keepdims=True)
-
-    before = np.empty((n, n_states))
-    after = np.empty((n, n_states))
-    last = first + blocks_of - 1
-    before[first], after[last] = 1.0, 1.0
-    for k in range(1, int(blocks_of.max())):
-        on = blocks_of > k
-        b = first[on] + k
-        x = np.einsum("bi,bij->bj", before[b - 1], through[b - 1])
-        before[b] = x / x.sum(axis=1, keepdims=True)
-        b = last[on] - k
-        x = np.einsum("bij,bj->bi", through[b + 1], after[b + 1])
-        after[b] = x / x.sum(axis=1, keepdims=True)
-
-    forward = np.empty((n, BLOCK, n_states))
-    state = before
-    for k in range(steps):
-        step = (state @ moves) * local[:, k]
-        state = forward[:, k] = step / step.sum(axis=1, keepdims=True)
-    state, rest = after, None if ahead is None else np.empty_like(forward)
-    for k in range(steps - 1, -1, -1):
-        on = there[:, k, None]
-        joint = forward[:, k] * state
-        forward[:, k] = joint / joint.sum(axis=1, keepdims=True)
-        if rest is not None:
-            rest[:, k] = local[:, k] * state
-        step = (local[:, k] * state) @ moves.T
-        state = np.where(on, step / step.sum(axis=1, keepdims=True), state)
-    if rest is not None:
-        ahead[:] = rest[there]
-    return forward[there]
-
-
 def fit(texts: list[tuple[str, str]], steps: int = 300, chains: int = 64, seed: int = 3) -> Model | None:
     """Fit a model on ``(text, language)`` pairs by stochastic gradient ascent on the likelihood."""
     labelled = [(WORDS.findall(t.lower()), lang) for t, lang in sorted(texts)]
@@ -185,19 +121,14 @@ def fit(texts: list[tuple[str, str]], steps: int = 300, chains: int = 64, seed:
                 states += [k] * len(part)
                 size += len(part)
             sizes.append(size)
-        marks, truth, ends = features(words), np.array(states), np.cumsum(sizes)
+        marks, truth = features(words), np.array(states)
         scores = weights[marks].sum(axis=1)
         potentials = np.exp(scores - scores.max(axis=1, keepdims=True))
         ahead = np.empty_like(potentials)
-        shares = word_probabilities(np.exp(moves), potentials, np.array(sizes), ahead)
+        shares = chain_probabilities(np.exp(moves), potentials, np.array(sizes), ahead)
         error = -shares
         error[np.arange(len(truth)), truth] += 1
-        inner = np.ones(len(truth), dtype=bool)
-        inner[ends - 1] = False
-        here = np.flatnonzero(inner)
-        onward = np.exp(moves)[None] * ahead[here + 1, None, :]
-        change = -(shares[here, :, None] * onward / onward.sum(axis=2, keepdims=True)).sum(axis=0)
-        np.add.at(change, (truth[here], truth[here + 1]), 1)
+        change = move_gradient(moves, shares, ahead, truth, np.array(sizes)) - 0.1 * moves
         flat = marks.ravel()
         gradient = np.stack(
             [np.bincount(flat, np.repeat(error[:, k], marks.shape[1]), FEATURES) for k in range(len(languages))], axis=1
@@ -205,7 +136,6 @@ def fit(texts: list[tuple[str, str]], steps: int = 300, chains: int = 64, seed:
         seen_weights += gradient**2
         weights += 0.3 * gradient / np.sqrt(seen_weights)
         weights[0] = 0
-        change -= 0.1 * moves
         seen_moves += change**2
         moves += 0.1 * change / np.sqrt(seen_moves)
     return Model(languages, weights.astype(np.float32), np.exp(moves))
@@ -249,7 +179,7 @@ def with_language(docs: DataFrame, model: Model | None, text: str = "text") -> D
             full = np.flatnonzero(sizes)
             if len(full):
                 sizes = sizes[full]
-                shares = word_probabilities(own.moves, own.potentials([w for c in chains for w in c]), sizes)
+                shares = chain_probabilities(own.moves, own.potentials([w for c in chains for w in c]), sizes)
                 mean = np.add.reduceat(shares, np.cumsum(sizes) - sizes, axis=0) / sizes[:, None]
                 best = mean.argmax(axis=1)
                 scores[full] = np.minimum(mean[np.arange(len(full)), best], 1.0)
@@ -267,5 +197,5 @@ def word_languages(model: Model, text: str) -> list[tuple[str, str]]:
     words = WORDS.findall(text.lower())
     if not words:
         return []
-    shares = word_probabilities(model.moves, model.potentials(words), np.array([len(words)]))
+    shares = chain_probabilities(model.moves, model.potentials(words), np.array([len(words)]))
     return [(w, model.languages[k]) for w, k in zip(words, shares.argmax(axis=1))]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, decontamination, language, line_dedup, simhash
+from reelhouse.llm import bpe, decontamination, html_text, language, line_dedup, personal_data, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -64,3 +64,24 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     kept = line_dedup.with_kept_text(docs, line_dedup.keep_bitmaps(docs))
     digest = F.sha2(F.coalesce("kept_text", F.lit("")), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    found = html_text.with_main_text(table(spark, folder, "pages", "page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the usual spellings, and all spans."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    found = personal_data.with_personal_data(docs, personal_data.train(docs))
+    kinds = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s[0]), s[1].cast("string"), s[2].cast("string"))), ","
+    )
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s[0] == k)).cast("bigint").alias(f"n_{kind}")
+        for k, kind in enumerate(personal_data.KINDS)
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
