@@ -22,7 +22,7 @@ from reelhouse.llm.texts import add_columns, strings
 K = 8
 KEPT = 2
 SIZE = 64
-DIGITS = 8
+DIGITS = 4
 #: k-mers whose values are compared at a time, so that they stay in the processor's cache.
 BLOCK = 2048
 
@@ -79,7 +79,7 @@ def fingerprint(text: str) -> str:
     element = np.zeros(SIZE, dtype=np.uint64)
     for selected in places:
         element = _mixed(element * _MIX + kmers[selected])
-    return (element >> np.uint64(32)).astype(">u4").tobytes().hex()
+    return (element >> np.uint64(48)).astype(">u2").tobytes().hex()
 
 
 def with_fingerprints(docs: DataFrame, **texts: str) -> DataFrame:
