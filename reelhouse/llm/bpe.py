@@ -20,6 +20,7 @@ import os
 import unicodedata
 import uuid
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -40,7 +41,7 @@ LATIN = "\u024f"
 #: Letters of a word whose decisions are kept for the next word that starts alike.
 HEAD = 5
 #: Words, and texts between white space, whose ids a worker remembers.
-REMEMBERED_WORDS, REMEMBERED_CHUNKS = 300_000, 120_000
+REMEMBERED_WORDS, REMEMBERED_CHUNKS = 500_000, 400_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -219,19 +220,19 @@ class Codec:
                 ids += self.words.get(piece, self.encode_word)
         return ids
 
-    def chunk(self, chunk: str) -> tuple[list[int], str]:
-        """The ids of a text without white space, and what they decode to."""
+    def chunk(self, chunk: str) -> tuple[bytes, str]:
+        """The ids of a text without white space as 32-bit numbers, and what they decode to."""
         for known in (self.beside, self.heads):
             if len(known) >= REMEMBERED_WORDS:
                 known.clear()
         ids = self.encode_chunk(chunk)
-        return ids, self.decode(ids)
+        return np.array(ids, dtype=np.int32).tobytes(), self.decode(ids)
 
     def split(self, text: str) -> list[str]:
         return SPACES.split(text) if SEPARATORS.search(text) else text.split()
 
     def encode(self, text: str) -> list[int]:
-        return [i for c in self.split(text) for i in self.chunks.get(c, self.chunk)[0]]
+        return np.frombuffer(b"".join([self.chunks.get(c, self.chunk)[0] for c in self.split(text)]), np.int32).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces, which is how a vocabulary without a decoder reads."""
@@ -257,11 +258,15 @@ def with_tokens(
 
         def compute(piece: pa.RecordBatch) -> list:
             ids, texts = [], []
+            get, make = codec.chunks.get, codec.chunk
             for t in strings(piece, text):
-                found = [codec.chunks.get(c, codec.chunk) for c in codec.split(t)]
-                ids.append([i for own, _ in found for i in own])
-                texts.append(" ".join([x for _, x in found if x]))
-            return [ids, texts][: 1 + decoded]
+                found = [get(c, make) for c in codec.split(t)]
+                ids.append(b"".join([own for own, _ in found]))
+                if decoded:
+                    texts.append(" ".join([x for _, x in found if x]))
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+            numbers = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            return [pa.ListArray.from_arrays(pa.array(ends), numbers), texts][: 1 + decoded]
 
         return compute
 
