@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, decontamination, html_text, language, line_dedup, personal_data, simhash
+from reelhouse.llm import bpe, decontamination, html_text, language, line_dedup, passages, personal_data, simhash
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -85,3 +85,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         for k, kind in enumerate(personal_data.KINDS)
     ]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds as well."""
+    return passages.repeated_passages(table(spark, folder, "documents", "doc_id", "text"))
