@@ -356,3 +356,18 @@ def drill_across_films(spark: SparkSession, source_dir: str) -> DataFrame:
 def drill_across_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rentals beside payments and revenue for every store (the store owning the copy)."""
     return R.drill_across_by(_wh(spark, source_dir), "store")
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, rentals, activity span and tenure of every customer."""
+    return R.customer_lifetime_value(_wh(spark, source_dir))
+
+
+def overdue_exposure_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overdue rentals and their late fees for every store."""
+    return R.overdue_exposure_by_store(_wh(spark, source_dir))
+
+
+def payment_rental_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpaid rentals, and payments of rentals still out, per store and month."""
+    return R.payment_rental_gaps(_wh(spark, source_dir))

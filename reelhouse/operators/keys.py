@@ -181,12 +181,11 @@ def salted_lookup(
     Keys found hot by ``hot_keys`` (sampling ``probe``, by default ``df``)
     get a salt per row, the map rows of those keys are repeated once per
     salt, and the join on (key, salt) splits each hot key over ``salts``
-    tasks. Every row is kept.
+    tasks. Every row is kept, and the plan is the same with and without hot
+    keys.
     """
     map_on = map_on or on
     hot = hot_keys(probe if probe is not None else df, on, hot_share, sample_fraction, seed)
-    if not hot:
-        return lookup(df, key_map, on, key, map_on)
     salted = salt_rows(df, on, hot, salts)
     m = repeat_for_salts(key_map.select(F.col(map_on).alias("_lookup_id"), F.col(key)), "_lookup_id", hot, salts)
     joined = salted.join(m, (salted[on] == m["_lookup_id"]) & (salted["_salt"] == m["_salt"]), "left")

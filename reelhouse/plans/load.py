@@ -17,6 +17,7 @@ executor recomputes from Parquet, not from the raw extracts.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ from reelhouse.sources.storage import FileSystem, WarehouseStore
 
 log = logging.getLogger(__name__)
 
+#: Names the store that holds a published version.
+STORE_FILE = "STORE"
+#: In a store: its snapshot failed the audit and must not go live unaudited.
+REJECTED = "REJECTED"
+
 
 def _sources(spark: SparkSession, source_dir: str) -> SourceSet:
     """All 13 sources, each read with its declared schema (a mismatch fails here)."""
@@ -46,7 +52,6 @@ def builder_version() -> str:
     Loads are stored per source snapshot and per builder version, so a
     change to a builder never serves tables built by the old code.
     """
-    import hashlib
     from importlib import resources
 
     digest = hashlib.sha256()
@@ -77,6 +82,27 @@ def snapshot_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
     return WarehouseStore(spark, root)
 
 
+def _published_folder(spark: SparkSession, source_dir: str) -> str:
+    """Where the publications of loads from one source folder are recorded."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:24]
+    return f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/published/{name}"
+
+
+def _publish(spark: SparkSession, source_dir: str, store: WarehouseStore, version: str) -> None:
+    """Make a version live, and record it as the newest of its source folder."""
+    store.publish(version)
+    store.fs.touch(f"{_published_folder(spark, source_dir)}/{version}/{STORE_FILE}", store.root)
+
+
+def _last_published(spark: SparkSession, source_dir: str) -> dict[str, DataFrame] | None:
+    """The tables of the newest published load of a source folder, of whatever snapshot."""
+    folder = _published_folder(spark, source_dir)
+    fs = FileSystem(spark, folder)
+    for version in reversed(fs.list_dirs(folder)):
+        return WarehouseStore(spark, fs.read_text(f"{folder}/{version}/{STORE_FILE}")).read_version(version)
+    return None
+
+
 def load_into(store: WarehouseStore, w: Warehouse) -> str:
     """Write the twelve tables of ``w`` as a new unpublished version of ``store``.
 
@@ -108,10 +134,11 @@ def full_refresh(spark: SparkSession, source_dir: str, store: WarehouseStore | N
     store = store or snapshot_store(spark, source_dir)
     w = Warehouse(spark, _sources(spark, source_dir))
     version = load_into(store, w)
-    store.publish(version)
+    _publish(spark, source_dir, store, version)
     stored = store.read_version(version)
-    log.info("full_refresh: published %s; %d payments dropped for a missing key", version,
-             dropped_payment_count(store, version))
+    # a warning, since it shows without any logging set up
+    log.warning("full_refresh: published %s; %d payments dropped for a missing key", version,
+                dropped_payment_count(store, version))
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
     return table_row_counts(stored)
@@ -130,6 +157,10 @@ def staged_load(spark: SparkSession, source_dir: str, store: WarehouseStore | No
     try:
         version = load_into(store, w)
     except CapturedException as err:
+        # only a key guard's own error means bad data; anything else is a failure
+        if "USER_RAISED_EXCEPTION" not in str(err):
+            raise
+        _reject(store)
         log.warning("staged_load: build failed, live warehouse unchanged: %s", err)
         return spark.createDataFrame([], schema)
     staged = store.read_version(version)
@@ -137,19 +168,34 @@ def staged_load(spark: SparkSession, source_dir: str, store: WarehouseStore | No
     checks = constraint_check(staged).collect()
     clean = all(row["violations"] == 0 for row in checks)
     if clean:
-        store.publish(version)
+        _publish(spark, source_dir, store, version)
     else:
         store.discard(version)
+        _reject(store)
     return spark.createDataFrame([(*row, clean) for row in checks], schema)
 
 
+def _reject(store: WarehouseStore) -> None:
+    if not store.fs.exists(f"{store.root}/{REJECTED}"):
+        store.fs.touch(f"{store.root}/{REJECTED}")
+
+
 def stored_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse ``full_refresh`` builds from ``source_dir``, loaded once per snapshot."""
+    """The warehouse ``full_refresh`` builds from ``source_dir``, loaded once per snapshot.
+
+    A snapshot that a staged load rejected is not published here: reports go on
+    with the last published load of the folder. Where there is none, they are
+    computed from the sources and nothing goes live.
+    """
     store = snapshot_store(spark, source_dir)
     tables = store.read_live()
     sources = SourceSet(spark, source_dir)
+    if tables is None and store.fs.exists(f"{store.root}/{REJECTED}"):
+        tables = _last_published(spark, source_dir)
+        if tables is None:
+            return Warehouse(spark, sources)
     if tables is None:
         version = load_into(store, Warehouse(spark, sources))
-        store.publish(version)
+        _publish(spark, source_dir, store, version)
         tables = store.read_version(version)
     return Warehouse(spark, sources, stored={name: tables[name] for name in WAREHOUSE_TABLES})

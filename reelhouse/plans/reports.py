@@ -15,11 +15,13 @@ Top-k reports order by a total order so ties at the cut are settled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhouse.functions.columns import micros_between, round_ratio
+from reelhouse.functions.columns import elapsed_days, micros_between, round_ratio
 from reelhouse.operators.drill_across import drill_across
 from reelhouse.plans.warehouse import Warehouse
 
@@ -502,9 +504,113 @@ def drill_across_by(w: Warehouse, dimension: str = "customer") -> DataFrame:
     return joined.select(natural, "total_rentals", "total_payments", "total_revenue")
 
 
+def customer_lifetime_value(w: Warehouse) -> DataFrame:
+    """Revenue, rentals, first and last activity and tenure of every customer.
+
+    Activity is a rental or a payment, not a return.
+    """
+    span = lambda column, name: {f"first_{name}": F.min(column), f"last_{name}": F.max(column)}
+    joined = drill_across(
+        w.dim_customer.select("customer_key", "customer_id"),
+        "customer_key",
+        [
+            (
+                w.fact_rental,
+                {"total_rentals": F.count(F.lit(1)), **span("rental_date_actual", "rental")},
+                {"total_rentals": F.lit(0).cast("bigint")},
+            ),
+            (
+                w.fact_payment,
+                {"total_revenue": _revenue(), **span("payment_date_actual", "payment")},
+                {"total_revenue": zero_money()},
+            ),
+        ],
+    )
+    active = joined.withColumns(
+        {
+            "first_activity": F.least("first_rental", "first_payment"),
+            "last_activity": F.greatest("last_rental", "last_payment"),
+        }
+    )
+    return active.select(
+        "customer_id", "total_revenue", "total_rentals", "first_activity", "last_activity",
+        elapsed_days("first_activity", "last_activity").alias("tenure_days"),
+    )
+
+
 # ---------------------------------------------------------------- staff and stores
 
 
+def overdue_exposure_by_store(w: Warehouse, as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Per store, rentals past their allowed days at ``as_of`` and the late fees they have run up.
+
+    Returns after ``as_of`` are not yet known, so the report of a past day can
+    be repeated.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    out = w.fact_rental.where(
+        (F.col("rental_date_actual") <= now)
+        & (F.col("return_date_actual").isNull() | (F.col("return_date_actual") > now))
+    ).withColumn("late", elapsed_days("rental_date_actual", now) - F.col("expected_duration_days"))
+    # one row per store and film before the film's price is looked up
+    per_film = (
+        out.where("late > 0")
+        .groupBy("store_key", "film_key")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("days"))
+        .join(w.dim_film.select("film_key", "rental_rate"), "film_key")
+    )
+    joined = drill_across(
+        w.dim_store.select("store_key", "store_id"),
+        "store_key",
+        [
+            (
+                per_film,
+                {
+                    "overdue_rentals": F.sum("n"),
+                    "days_overdue": F.sum("days"),
+                    "fees_at_risk": F.sum(F.col("days").cast("decimal(12,0)") * F.col("rental_rate")).cast(MONEY_TOTAL),
+                },
+                {
+                    "overdue_rentals": F.lit(0).cast("bigint"),
+                    "days_overdue": F.lit(0).cast("bigint"),
+                    "fees_at_risk": zero_money(),
+                },
+            )
+        ],
+    )
+    return joined.select("store_id", "overdue_rentals", "days_overdue", "fees_at_risk")
+
+
+def payment_rental_gaps(w: Warehouse) -> DataFrame:
+    """Rentals without a payment, and payments of rentals still out, per store and month."""
+    nothing, no_money = F.lit(0).cast("bigint"), zero_money()
+    paid = w.fact_payment.where("rental_id is not null").select("rental_id").distinct()
+    unpaid = (
+        w.fact_rental.join(paid, "rental_id", "left_anti")
+        .groupBy("store_key", _month_of_key("rental_date_key").alias("month"))
+        .agg(F.count(F.lit(1)).alias("unpaid_rentals"))
+        .select("store_key", "month", "unpaid_rentals", nothing.alias("open_rental_payments"), no_money.alias("open_rental_amount"))
+    )
+    still_out = w.fact_rental.where("return_date_actual is null").select("rental_id")
+    early = (
+        w.fact_payment.join(still_out, "rental_id", "left_semi")
+        .groupBy("store_key", _month_of_key("payment_date_key").alias("month"))
+        .agg(F.count(F.lit(1)).alias("open_rental_payments"), _revenue().alias("open_rental_amount"))
+        .select("store_key", "month", nothing.alias("unpaid_rentals"), "open_rental_payments", "open_rental_amount")
+    )
+    return (
+        unpaid.unionByName(early)
+        .groupBy("store_key", "month")
+        .agg(
+            F.sum("unpaid_rentals").alias("unpaid_rentals"),
+            F.sum("open_rental_payments").alias("open_rental_payments"),
+            _revenue("open_rental_amount").alias("open_rental_amount"),
+        )
+        .join(w.dim_store.select("store_key", "store_id"), "store_key")
+        .select("store_id", *_month_parts(), "unpaid_rentals", "open_rental_payments", "open_rental_amount")
+    )
+
+
 def staff_workload(w: Warehouse) -> DataFrame:
     """Rentals and payments handled per staff member, all staff included."""
     joined = drill_across(

@@ -45,19 +45,21 @@ def warehouse_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``; only when the session names none (a
-    local test run) is a fresh folder created under the system temp folder
-    and set on the session.
+    Read from ``spark.checkpoint.dir``. Only a local session may name none: it
+    keeps one fresh folder under the system temp folder. On a cluster a
+    missing setting is an error, since executors share no local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
-    folder = tempfile.mkdtemp(prefix="reelhouse-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -107,11 +107,12 @@ def write_table(df: DataFrame, path: str, table: str) -> None:
     """Write one warehouse table, facts partitioned by month."""
     if table in PARTITION_COLUMNS:
         part_col, key_col = PARTITION_COLUMNS[table]
-        # Range-partition on the event date: each task holds a contiguous span
-        # of days, so it writes one or two month folders instead of one file
-        # per month, tasks stay balanced (bounds come from a sample), and the
+        # Range-partition on the event date, then the fact's id: each task holds
+        # a contiguous span of days or a part of one, so it writes one or two
+        # month folders instead of one file per month, tasks stay balanced
+        # (bounds come from a sample) however many rows a day has, and the
         # files are date-sorted for min/max skipping.
-        out = df.repartitionByRange(F.col(key_col)).withColumn(part_col, F.floor(F.col(key_col) / 100).cast("int"))
+        out = df.repartitionByRange(F.col(key_col), F.col(df.columns[0])).withColumn(part_col, F.floor(F.col(key_col) / 100).cast("int"))
         out.sortWithinPartitions(key_col).write.mode("overwrite").partitionBy(part_col).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
@@ -139,7 +140,7 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 # Published versions never change, so the DataFrames read from one (and the
 # file listings they hold) are reused for later reads in the same session.
-_OPENED: dict[tuple[int, str], dict[str, DataFrame]] = {}
+_OPENED: dict[tuple[str, str], dict[str, DataFrame]] = {}
 
 
 class WarehouseStore:
@@ -195,7 +196,7 @@ class WarehouseStore:
     def read_version(self, version: str, tables: Iterable[str] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
         base = self._version_path(version)
         published = self.fs.exists(f"{base}/{MARKER}")
-        opened = _OPENED.setdefault((id(self.spark), base), {}) if published else {}
+        opened = _OPENED.setdefault((self.spark.sparkContext.applicationId, base), {}) if published else {}
         out = {}
         for name in tables:
             if name not in opened:

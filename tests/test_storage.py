@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.plans import load as L
 from reelhouse.session import scratch_folder
@@ -37,6 +38,38 @@ def test_staged_load_with_violations_leaves_live_untouched(spark, small_dir):
         assert store.live_version() == live
 
 
+def test_rejected_snapshot_never_goes_live(spark, small_dir, monkeypatch, tmp_path):
+    store, earlier = (WarehouseStore(spark, scratch_folder(spark, f"test-{n}")) for n in ("rejected", "earlier"))
+    folder = str(tmp_path)
+    monkeypatch.setattr(L, "_sources", lambda s, _: L.SourceSet(s, small_dir))
+    monkeypatch.setattr(L, "snapshot_store", lambda *_: store)
+    bad = spark.createDataFrame([("t", "k", "c", "d", 3)], "table_name string, kind string, column_name string, detail string, violations bigint")
+    monkeypatch.setattr(L, "constraint_check", lambda _: bad)
+    assert not L.staged_load(spark, folder).first().published
+    L.stored_warehouse(spark, folder)
+    assert store.live_version() is None
+    # an earlier load of the same folder stays what reports read
+    L.full_refresh(spark, folder, earlier)
+    assert L.stored_warehouse(spark, folder).fact_rental.inputFiles()[0].find(earlier.root.split("/")[-1]) > 0
+    monkeypatch.setattr(L, "constraint_check", lambda _: bad.withColumn("violations", F.lit(0).cast("bigint")))
+    assert L.staged_load(spark, folder).first().published and store.live_version()
+
+
+def test_staged_load_raises_errors_that_are_no_bad_data(spark, small_dir, monkeypatch):
+    store = WarehouseStore(spark, scratch_folder(spark, "test-error"))
+    monkeypatch.setattr(L, "load_into", lambda *_: spark.sql("select * from a_table_that_is_not_there"))
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        L.staged_load(spark, small_dir, store)
+
+
+def test_one_day_is_written_by_several_tasks(spark, tmp_path):
+    from reelhouse.sources.storage import write_table
+
+    rows = spark.range(20_000, numPartitions=4).selectExpr("id AS rental_id", "20240105 AS rental_date_key")
+    write_table(rows, str(tmp_path / "fact"), "fact_rental")
+    assert len(list((tmp_path / "fact" / "rental_month=202401").glob("*.parquet"))) > 1
+
+
 def test_schema_mismatch_fails_before_reading(spark, small_dir, tmp_path):
     # a copy of the language table with its id stored as text, made up for the test
     spark.read.parquet(os.path.join(small_dir, "film_language.parquet")).selectExpr(
