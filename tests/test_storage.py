@@ -66,7 +66,12 @@ def test_one_day_is_written_by_several_tasks(spark, tmp_path):
     from reelhouse.sources.storage import write_table
 
     rows = spark.range(20_000, numPartitions=4).selectExpr("id AS rental_id", "20240105 AS rental_date_key")
-    write_table(rows, str(tmp_path / "fact"), "fact_rental")
+    # rows this few would be put together again
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_table(rows, str(tmp_path / "fact"), "fact_rental")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(list((tmp_path / "fact" / "rental_month=202401").glob("*.parquet"))) > 1
 
 
