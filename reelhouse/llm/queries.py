@@ -80,10 +80,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s[0]), s[1].cast("string"), s[2].cast("string"))), ","
     )
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s[0] == k)).cast("bigint").alias(f"n_{kind}")
-        for k, kind in enumerate(personal_data.KINDS)
-    ]
+    # a lambda's second argument would be the position in the array, so the kind comes from outside
+    of_kind = lambda k: F.size(F.filter("base", lambda s: s[0] == k)).cast("bigint")
+    counts = [of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
