@@ -9,17 +9,21 @@ from the command line.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.plans import audits as A
+from reelhouse.plans import analysis as N
 from reelhouse.plans import data_quality as Q
 from reelhouse.plans import dimensions as D
 from reelhouse.plans import maintenance as M
 from reelhouse.plans import load as L
 from reelhouse.plans import reports as R
 from reelhouse.plans.warehouse import Warehouse
-from reelhouse.session import checkpoint_dir
 from reelhouse.sources.readers import SourceSet
+from reelhouse.sources.storage import WarehouseStore
 
 
 def _build(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -28,8 +32,17 @@ def _build(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The loaded warehouse of this source snapshot (for reports and audits)."""
-    return L.stored_warehouse(spark, source_dir)
+    """The live warehouse of this source folder (for reports and audits)."""
+    return L.live_warehouse(spark, source_dir)
+
+
+def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """``df`` stored as the table ``name`` of a source folder, and read back."""
+    store = WarehouseStore(spark, f"{L.folder_state(spark, source_dir)}/tables/{name}")
+    version = store.new_version()
+    stored = store.write_table(version, name, df)
+    store.publish(version)
+    return stored
 
 
 def _with_dims(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -74,7 +87,7 @@ def bridge_film_actor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bridge_film_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).bridge_film_category
+    return _written(spark, source_dir, "bridge_film_category", _build(spark, source_dir).bridge_film_category)
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,6 +240,10 @@ def staged_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.staged_load(spark, source_dir)
 
 
+def append_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.append_load(spark, source_dir)
+
+
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.table_row_counts(_wh(spark, source_dir).tables())
 
@@ -244,7 +261,7 @@ def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.key_map(_wh(spark, source_dir))
+    return _written(spark, source_dir, "key_map", A.key_map(_with_dims(spark, source_dir)))
 
 
 def reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,21 +320,33 @@ def dq_payment_rental_ref(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_error_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.error_log(SourceSet(spark, source_dir))
+    return _written(spark, source_dir, "dq_error_log", Q.error_log(SourceSet(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- maintenance
 
 
-def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    marks = M.HighWaterMarks(spark, f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/marks")
-    rows, _ = M.incremental_extract(SourceSet(spark, source_dir)["rental"], marks, "rental", M.DEFAULT_EXTRACT_MARK)
+def incremental_extract(
+    spark: SparkSession, source_dir: str, mark: dt.datetime | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Rental rows changed since ``mark``, else since the last extract from this folder.
+
+    The rows are stored first; only then does the mark advance, so an extract
+    that fails is taken again.
+    """
+    marks = M.HighWaterMarks(spark, f"{state_dir or L.folder_state(spark, source_dir)}/marks")
+    mark = mark or marks.get("rental") or M.DEFAULT_EXTRACT_MARK
+    changed, _ = M.incremental_extract(SourceSet(spark, source_dir)["rental"], None, "rental", mark)
+    rows = _written(spark, source_dir, "rental_changes", changed)
+    newest = rows.agg(F.max("last_update")).first()[0]
+    if newest is not None:
+        marks.put("rental", newest)
     return rows
 
 
 def customer_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _with_dims(spark, source_dir)
-    return M.customer_scd2(w.sources["renter"], w.location_map)
+    return _written(spark, source_dir, "customer_history", M.customer_scd2(w.sources["renter"], w.location_map))
 
 
 def point_in_time_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,3 +400,18 @@ def overdue_exposure_by_store(spark: SparkSession, source_dir: str) -> DataFrame
 def payment_rental_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unpaid rentals, and payments of rentals still out, per store and month."""
     return R.payment_rental_gaps(_wh(spark, source_dir))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """By month of first rental, the share of customers renting again in each later month."""
+    return N.customer_retention(_wh(spark, source_dir))
+
+
+def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long every copy of a film was out at once, per store."""
+    return N.film_stockouts(_wh(spark, source_dir))
+
+
+def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's expected rentals for the next twelve months."""
+    return N.rental_demand_forecast(_wh(spark, source_dir))

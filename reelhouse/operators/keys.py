@@ -77,6 +77,20 @@ def with_dense_key(
     )
 
 
+def with_lasting_keys(members: DataFrame, earlier: DataFrame, member_id: str, key: str) -> DataFrame:
+    """``members`` with the keys that they have in ``earlier``.
+
+    Members that are new there get the keys after its largest, dense and in
+    order of their id. Columns keep their order; an existing key is replaced.
+    """
+    kept = earlier.select(F.col(member_id).alias("_kept_id"), F.col(key).alias("_kept_key"))
+    found = members.drop(key).join(kept, F.col(member_id) == F.col("_kept_id"), "left").drop("_kept_id")
+    largest = earlier.agg(F.max(key)).first()[0] or 0
+    new = with_dense_key(found.where("_kept_key IS NULL").drop("_kept_key"), key, [member_id], start=largest + 1)
+    known = found.where("_kept_key IS NOT NULL").withColumnRenamed("_kept_key", key)
+    return known.unionByName(new).select(*members.columns)
+
+
 def ensure_present(df: DataFrame, required: dict[str, str]) -> DataFrame:
     """``df`` unchanged, but the job fails if a required column is NULL.
 

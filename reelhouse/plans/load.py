@@ -17,12 +17,15 @@ executor recomputes from Parquet, not from the raw extracts.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
+from reelhouse.operators.keys import salted_lookup
 from reelhouse.plans.audits import constraint_check, table_row_counts
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.session import checkpoint_dir
@@ -199,3 +202,82 @@ def stored_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         _publish(spark, source_dir, store, version)
         tables = store.read_version(version)
     return Warehouse(spark, sources, stored={name: tables[name] for name in WAREHOUSE_TABLES})
+
+
+# ---------------------------------------------------------------- loads that keep the keys
+
+DEFAULT_FIRST_LOAD_CUT = dt.datetime(2024, 7, 1)
+
+
+def folder_state(spark: SparkSession, source_dir: str) -> str:
+    """Where jobs keep what lasts between runs over one source folder."""
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:24]
+    return f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/folders/{name}"
+
+
+def appended_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
+    """The store of the warehouse that appending loads of one source folder keep."""
+    return WarehouseStore(spark, f"{folder_state(spark, source_dir)}/warehouse")
+
+
+def sources_before(sources: SourceSet, cut: dt.datetime) -> dict[str, DataFrame]:
+    """The sources as a load before ``cut`` would have read them.
+
+    Rentals of customers not known by then wait for a later load; those of
+    unknown films, and payments that cannot be mapped, are left out anyway.
+    """
+    found = {name: sources[name] for name in SOURCE_TABLES}
+    for name in ("renter", "film", "rental", "payment"):
+        found[name] = found[name].where(F.col("last_update") < F.lit(cut))
+    known = found["renter"].select("customer_id", F.lit(True).alias("_known")).distinct()
+    found["rental"] = salted_lookup(found["rental"], known, "customer_id", "_known").where("_known").drop("_known")
+    found["film_actor"] = found["film_actor"].join(found["film"].select("film_id").distinct(), "film_id", "left_semi")
+    return found
+
+
+def append_load(
+    spark: SparkSession, source_dir: str, cut: dt.datetime = DEFAULT_FIRST_LOAD_CUT, store: WarehouseStore | None = None
+) -> DataFrame:
+    """Load again without emptying the warehouse: known members keep their surrogate keys.
+
+    Where nothing was loaded yet, a first load takes what the sources held
+    before ``cut``. The next load takes everything: members are updated in
+    place, new ones get the keys after the largest, and the new version goes
+    live at once for all reports. Returns each live fact row with the ids that
+    its keys lead to.
+    """
+    store = store or appended_store(spark, source_dir)
+    sources = _sources(spark, source_dir)
+    if store.live_version() is None:
+        store.publish(load_into(store, Warehouse(spark, sources_before(sources, cut))))
+    version = load_into(store, Warehouse(spark, sources).keeping_keys(store.read_live()))
+    store.publish(version)
+    live = store.read_version(version)
+    for row in table_row_counts(live).collect():
+        log.warning("append_load: %s has %d rows", row["table_name"], row["row_count"])
+    return fact_members(live)
+
+
+def fact_members(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every fact row with the customer, film, store and staff ids behind its keys."""
+    keys = ["customer_key", "film_key", "store_key", "staff_key"]
+    events = [
+        tables[f"fact_{fact}"].select(F.lit(fact).alias("fact"), F.col(f"{fact}_id").alias("event_id"), *keys)
+        for fact in ("rental", "payment")
+    ]
+    found = salted_lookup(events[0].unionByName(events[1]), tables["dim_customer"], "customer_key", "customer_id")
+    for name in ("film", "store", "staff"):
+        found = found.join(tables[f"dim_{name}"].select(f"{name}_key", f"{name}_id"), f"{name}_key", "left")
+    return found.select(
+        "fact", "event_id", "customer_id", "customer_key", "film_id", "film_key", "store_id", "staff_id"
+    )
+
+
+def live_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The newest published warehouse of a source folder, by a full or an appending load."""
+    full = stored_warehouse(spark, source_dir)
+    store = appended_store(spark, source_dir)
+    appended = store.live_version()
+    if appended is None or appended < (snapshot_store(spark, source_dir).live_version() or ""):
+        return full
+    return Warehouse(spark, full.sources, stored=store.read_version(appended))

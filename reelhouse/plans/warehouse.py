@@ -20,6 +20,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.operators.keys import with_lasting_keys
 from reelhouse.plans import dimensions as D
 from reelhouse.plans import facts as FX
 from reelhouse.sources.readers import SourceSet
@@ -34,6 +35,14 @@ LOAD_LEVELS: tuple[tuple[str, ...], ...] = (
     ("fact_rental", "fact_payment"),
 )
 
+# Dimensions whose members come and go, in build order, with their id and key
+GROWING_DIMENSIONS: dict[str, tuple[str, str]] = {
+    "dim_customer": ("customer_id", "customer_key"),
+    "dim_film": ("film_id", "film_key"),
+    "dim_store": ("store_id", "store_key"),
+    "dim_staff": ("staff_id", "staff_key"),
+}
+
 DIMENSION_TABLES = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("fact_"))
 
 
@@ -80,6 +89,16 @@ class Warehouse:
             self.spark, self.sources, self.calendar_start, self.calendar_end, stored=dims, day_count=self.day_count
         )
 
+    def keeping_keys(self, earlier: Mapping[str, DataFrame]) -> "Warehouse":
+        """This warehouse, its customers, films, stores and staff keyed as in ``earlier`` tables.
+
+        New members get keys after the largest earlier one. Bridges and facts
+        built from here on refer to these keys.
+        """
+        for name, (member_id, key) in GROWING_DIMENSIONS.items():
+            self.__dict__[name] = with_lasting_keys(getattr(self, name), earlier[name], member_id, key)
+        return self
+
     def _src(self, name: str) -> DataFrame:
         return self.sources[name]
 
