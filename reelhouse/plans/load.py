@@ -241,16 +241,20 @@ def append_load(
     """Load again without emptying the warehouse: known members keep their surrogate keys.
 
     Where nothing was loaded yet, a first load takes what the sources held
-    before ``cut``. The next load takes everything: members are updated in
+    before ``cut``, which no report sees. The next load takes everything: members are updated in
     place, new ones get the keys after the largest, and the new version goes
     live at once for all reports. Returns each live fact row with the ids that
     its keys lead to.
     """
     store = store or appended_store(spark, source_dir)
     sources = _sources(spark, source_dir)
-    if store.live_version() is None:
-        store.publish(load_into(store, Warehouse(spark, sources_before(sources, cut))))
-    version = load_into(store, Warehouse(spark, sources).keeping_keys(store.read_live()))
+    earlier = store.live_version()
+    first = None if earlier else load_into(store, Warehouse(spark, sources_before(sources, cut)))
+    try:
+        version = load_into(store, Warehouse(spark, sources).keeping_keys(store.read_version(earlier or first)))
+    finally:
+        if first:
+            store.discard(first)
     store.publish(version)
     live = store.read_version(version)
     for row in table_row_counts(live).collect():

@@ -81,6 +81,13 @@ class FileSystem:
         finally:
             stream.close()
 
+    def rename(self, path: str, to: str) -> None:
+        """Move a file or folder; ``to`` must not exist, its parent is created."""
+        target = self._path(to)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path(path), target):
+            raise OSError(f"could not move {path} to {to}")
+
     def delete_tree(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
