@@ -112,9 +112,52 @@ def is_article(element: Element) -> bool:
 
 
 def is_aside(element: Element, in_article: bool) -> bool:
+    """Whether the element's kind or class marks it as no article text."""
+    if element.tag in ("html", "body"):
+        return False
     if element.tag in ASIDE or (element.tag == "header" and not in_article):
         return True
-    return bool(element.marks) and not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", element.marks))
+    if not element.marks:
+        return False
+    # an article's class also tells its state, as in comments-open, so only whole names count there
+    names = element.marks.split() if is_article(element) else re.split(r"[\s_-]+", element.marks)
+    return not ASIDE_WORDS.isdisjoint(names)
+
+
+def asides_of(root: Element) -> set[int]:
+    """The ``id`` of each element that is no article text, without those that hold the article.
+
+    What holds the whole page can be named after its layout (``has-sidebar``)
+    or be a form. So if no article stands outside all asides, the longest text
+    with a main heading or an article of its own decides: the asides around it
+    are none.
+    """
+    around: dict[int, int] = {}
+    sizes, headed, has_article = {0: 0}, [0], False
+    waiting = [(root, 0, False, False)]
+    while waiting:
+        element, aside, in_article, in_own = waiting.pop()
+        if is_aside(element, in_article):
+            around[id(element)] = aside
+            if element.tag == "header" or (element.tag in ASIDE and element.tag != "form"):
+                continue
+            aside = id(element)
+            sizes[aside] = 0
+        article = is_article(element)
+        in_article, in_own = in_article or article, in_own or element.tag == "article"
+        if article or element.tag == "h1":
+            headed.append(aside)
+        for part in element.inside:
+            if isinstance(part, Element):
+                waiting.append((part, aside, in_article, in_own))
+            elif size := len(part.strip()):
+                sizes[aside] += size
+                has_article |= in_own and not aside
+    if not has_article:
+        holder = max(headed, key=sizes.__getitem__)
+        while holder:
+            holder = around.pop(holder)
+    return set(around)
 
 
 def walk(root: Element) -> Iterator[tuple[Element, bool]]:
@@ -156,6 +199,7 @@ def subtree_hashes(root: Element) -> dict[int, int]:
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The page's article, or all its text if it marks none, without asides and template."""
     root = parse(page)
+    asides = asides_of(root)
     hashes = subtree_hashes(root) if template else {}
 
     def blocks(top: Element, in_article: bool) -> tuple[list[str], list[Element]]:
@@ -169,7 +213,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
                 line.clear()
             elif isinstance(part, str):
                 line.append(part)
-            elif part is top or not (is_aside(part, in_article) or hashes.get(id(part)) in template):
+            elif part is top or not (id(part) in asides or hashes.get(id(part)) in template):
                 if part is not top and not in_article and is_article(part):
                     articles.append(part)
                 edge = [] if part.tag in INLINE else [None]

@@ -117,6 +117,19 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class='single right-sidebar'><p>kept</p><div class=sidebar>no</div>", "kept"),
+    ("<article class='post comments-open'>kept<div class=comments><article>no, however long</article></div></article>", "kept"),
+    ("<p>x</p><div class=has-sidebar><article>kept text</article><div class=sidebar>no</div></div>", "kept text"),
+    ("<main>x<div class=has-sidebar><article>kept text</article></div></main>", "x kept text"),
+    ("<form id=page><h1>Kept</h1><p>text</p><nav>no</nav></form>", "Kept text"),
+    ("<article>kept</article><div class=related-posts><article>no, however long</article></div>", "kept"),
+    ("<div>kept, with no mark</div><ol class=comments><li class=comment><article>no</article></ol>", "kept, with no mark"),
+])
+def test_layout_names_never_cost_the_article(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_site_templates_go_only_where_a_host_repeats_them(spark):
     plain = "<body><div><p>Welcome to the site</p></div><p>Text {}</p><article-note>x</article-note></body>"
     rows = [(k, "http://a.org/x", plain.format(k)) for k in range(25)] + [(99, "http://b.org/", plain.format(99)), (100, None, None)]
