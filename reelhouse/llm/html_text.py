@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.texts import add_columns, slices, strings
+from reelhouse.llm.texts import add_columns, saved, slices, strings
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?|<[!?][^>]*>?""", re.S
@@ -160,7 +160,7 @@ def asides_of(root: Element) -> set[int]:
     return set(around)
 
 
-def walk(root: Element) -> Iterator[tuple[Element, bool]]:
+def walk(root: Element, without: set[int] | frozenset[int] = frozenset()) -> Iterator[tuple[Element, bool]]:
     """Each element twice, when it starts (True) and when it ends, without recursion."""
     waiting = [(root, True)]
     while waiting:
@@ -168,39 +168,53 @@ def walk(root: Element) -> Iterator[tuple[Element, bool]]:
         yield element, starts
         if starts:
             waiting.append((element, False))
-            waiting += [(x, True) for x in reversed(element.inside) if isinstance(x, Element)]
+            waiting += [(x, True) for x in reversed(element.inside) if isinstance(x, Element) and id(x) not in without]
 
 
-def subtree_hashes(root: Element) -> dict[int, int]:
-    """A signed 64-bit hash of each subtree outside articles, by the element's ``id``."""
+def subtree_hashes(root: Element, asides: set[int]) -> tuple[dict[int, int], int]:
+    """A signed 64-bit hash of each subtree with text outside articles, by the element's ``id``, and one of the page.
+
+    Asides are left out, as they never reach the text.
+    """
     hashes: dict[int, int] = {}
+    found: dict[int, int] = {}
+    filled: set[int] = set()
     holds_article: set[int] = set()
     depth = 0
     parents: list[Element] = []
-    for element, starts in walk(root):
+    for element, starts in walk(root, asides):
         article = is_article(element)
         if starts:
             depth += article
             parents.append(element)
             continue
         parents.pop()
+        seen = xxhash.xxh64(f"{element.tag}\0{element.marks}")
+        for part in element.inside:
+            if isinstance(part, str):
+                words = " ".join(part.split())
+                seen.update(words)
+                if words:
+                    filled.add(id(element))
+            elif id(part) in hashes:
+                seen.update(f"\1{hashes[id(part)]}")
+        hashes[id(element)] = seen.intdigest() - (1 << 63)
+        if parents and id(element) in filled:
+            filled.add(id(parents[-1]))
         if depth or id(element) in holds_article:
             depth -= article
             if parents:
                 holds_article.add(id(parents[-1]))
-            continue
-        seen = xxhash.xxh64(f"{element.tag}\0{element.marks}")
-        for part in element.inside:
-            seen.update(f"\1{hashes[id(part)]}" if isinstance(part, Element) else " ".join(part.split()))
-        hashes[id(element)] = seen.intdigest() - (1 << 63)
-    return hashes
+        elif id(element) in filled:
+            found[id(element)] = hashes[id(element)]
+    return found, hashes[id(root)]
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The page's article, or all its text if it marks none, without asides and template."""
     root = parse(page)
     asides = asides_of(root)
-    hashes = subtree_hashes(root) if template else {}
+    hashes = subtree_hashes(root, asides)[0] if template else {}
 
     def blocks(top: Element, in_article: bool) -> tuple[list[str], list[Element]]:
         """The texts of the blocks, and the articles met."""
@@ -234,45 +248,61 @@ def host_of(url: str | None) -> str | None:
         return None
 
 
-def templates(pages: DataFrame, page_id: str, url: str, page: str, min_pages: int, salts: int = 16) -> DataFrame:
+def templates(
+    pages: DataFrame, page_id: str, url: str, page: str, min_pages: int, share: float, salts: int = 16
+) -> DataFrame:
     """``(page_id, template)``: the hashes of each page's subtrees that its host repeats."""
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "html"):
-                rows = [
-                    (key, host, h)
-                    for key, link, text in zip(*(piece.column(k).to_pylist() for k in range(3)))
-                    if text and (host := host_of(link))
-                    for h in set(subtree_hashes(parse(text)).values())
-                ]
-                columns = zip(*rows) if rows else ([], [], [])
+                rows = []
+                for key, link, text in zip(*(piece.column(k).to_pylist() for k in range(3))):
+                    if text and (host := host_of(link)):
+                        root = parse(text)
+                        found, whole = subtree_hashes(root, asides_of(root))
+                        # the row without a subtree counts the page itself
+                        rows += [(key, host, h, whole) for h in (None, *set(found.values()))]
+                columns = zip(*rows) if rows else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.string(), pa.int64()))],
-                    names=["page_id", "host", "subtree"],
+                    [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                    names=["page_id", "host", "subtree", "whole"],
                 )
 
     named = pages.select(F.col(page_id).cast("bigint").alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"))
-    seen = named.where("page_id is not null").mapInArrow(subtrees, "page_id bigint, host string, subtree bigint")
-    repeated = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
-    # a large site's menu is on all its pages: share them out
-    salted = repeated.select("host", "subtree", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+    seen = named.where("page_id is not null").mapInArrow(subtrees, "page_id bigint, host string, subtree bigint, whole bigint")
+    # copies of one page count once, or they would take each other for template
+    counts = saved(seen.groupBy("host", "subtree").agg(F.count_distinct("whole").alias("n")).where(F.col("n") >= min_pages))
+    # a large site has many subtrees, and its menu is on all its pages: share them out
+    each_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
+    salt_of = lambda column: F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
+    hosts = counts.where("subtree is null").select("host", F.col("n").alias("n_pages"), each_salt)
+    repeated = (
+        counts.where("subtree is not null")
+        .withColumn("salt", salt_of("subtree"))
+        .join(hosts, ["host", "salt"])
+        .where(F.col("n") >= share * F.col("n_pages"))
+        .select("host", "subtree", each_salt)
+    )
     return (
-        seen.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(salts)).cast("int"))
-        .join(salted, ["host", "subtree", "salt"])
+        seen.where("subtree is not null")
+        .withColumn("salt", salt_of("page_id"))
+        .join(repeated, ["host", "subtree", "salt"])
         .groupBy("page_id")
         .agg(F.collect_set("subtree").alias("template"))
     )
 
 
 def with_main_text(
-    pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html", min_pages: int = 20
+    pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html", min_pages: int = 3, share: float = 0.1
 ) -> DataFrame:
     """Add ``text``, the main text of each page.
 
-    A subtree that stands on ``min_pages`` pages of its host is template.
+    A subtree is template if it stands on that ``share`` of its host's
+    different pages, and on ``min_pages`` at least.
     """
-    found = templates(pages, page_id, url, page, min_pages).withColumnsRenamed({"page_id": "_of", "template": "_template"})
+    found = templates(pages, page_id, url, page, min_pages, share)
+    found = found.withColumnsRenamed({"page_id": "_of", "template": "_template"})
     joined = pages.join(found, pages[page_id] == found["_of"], "left").drop("_of")
 
     def start():

@@ -139,3 +139,12 @@ def test_site_templates_go_only_where_a_host_repeats_them(spark):
     assert found[3] == "Text 3" and found[99] == "Welcome to the site Text 99 x" and found[100] == ""
     assert found[210] == "Quoted often" and len(found) == len(rows)
     assert html_text.with_main_text(pages.where("false")).count() == 0
+
+
+def test_small_sites_have_templates_and_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div>Menu of the site</div><p>Text {}</p>"
+    rows = [(k, "http://small.org/", page.format(k)) for k in range(4)]
+    rows += [(10 + k, "http://copies.org/", page.format("again")) for k in range(4)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in html_text.with_main_text(pages).collect()}
+    assert found == {**{k: f"Text {k}" for k in range(4)}, **{10 + k: "Menu of the site Text again" for k in range(4)}}
