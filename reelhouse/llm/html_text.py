@@ -2,9 +2,10 @@
 
 Each element's subtree is hashed, and Spark counts on how many pages of a host
 the same subtree stands. Subtrees that recur on many pages are the site's
-template (menus, banners, notices) and go. What a page itself marks as its
-article is never taken for template, so a paragraph that several articles
-quote stays. Elements that by their kind or class are no article text go too.
+template (menus, banners, notices) and go. Within what a page itself marks as
+its article, only boxes that a large share of the host's pages repeat go, so a
+paragraph that several articles quote stays. Elements that by their kind or
+class are no article text go too.
 
 Null pages and pages without text give an empty text. Pages without a host
 have no template; pages that share an id share their templates' removal.
@@ -40,6 +41,10 @@ ASIDE = frozenset(
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that are part of a text; in an article, a box is any other element.
+PROSE = INLINE | frozenset(
+    "p h1 h2 h3 h4 h5 h6 hgroup li dt dd tr td th thead tbody tfoot caption blockquote pre figcaption summary header".split()
+)
 #: Words in a class, id or role that mark what is no article text.
 ASIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -172,52 +177,61 @@ def walk(root: Element, without: set[int] | frozenset[int] = frozenset()) -> Ite
 
 
 def subtree_hashes(root: Element, asides: set[int]) -> tuple[dict[int, int], int]:
-    """A signed 64-bit hash of each subtree with text outside articles, by the element's ``id``, and one of the page.
+    """A signed 64-bit hash of each subtree that may be template, by the element's ``id``, and one of the page.
 
-    Asides are left out, as they never reach the text.
+    Those are all subtrees with text outside articles (even hashes), and boxes
+    that hold less than half of their article (odd hashes). Asides are left
+    out, as they never reach the text.
     """
     hashes: dict[int, int] = {}
     found: dict[int, int] = {}
-    filled: set[int] = set()
+    sizes: dict[int, int] = {}
     holds_article: set[int] = set()
+    boxes: list[Element] = []
     depth = 0
-    parents: list[Element] = []
     for element, starts in walk(root, asides):
         article = is_article(element)
         if starts:
             depth += article
-            parents.append(element)
             continue
-        parents.pop()
+        key, size = id(element), 0
         seen = xxhash.xxh64(f"{element.tag}\0{element.marks}")
         for part in element.inside:
             if isinstance(part, str):
                 words = " ".join(part.split())
                 seen.update(words)
-                if words:
-                    filled.add(id(element))
+                size += len(words)
             elif id(part) in hashes:
                 seen.update(f"\1{hashes[id(part)]}")
-        hashes[id(element)] = seen.intdigest() - (1 << 63)
-        if parents and id(element) in filled:
-            filled.add(id(parents[-1]))
-        if depth or id(element) in holds_article:
-            depth -= article
-            if parents:
-                holds_article.add(id(parents[-1]))
-        elif id(element) in filled:
-            found[id(element)] = hashes[id(element)]
+                size += sizes[id(part)]
+                if id(part) in holds_article:
+                    holds_article.add(key)
+        hashes[key], sizes[key] = seen.intdigest() - (1 << 63), size
+        depth -= article
+        if article:
+            holds_article.add(key)
+            if not depth:
+                found |= {id(x): hashes[id(x)] | 1 for x in boxes if 2 * sizes[id(x)] < size}
+                boxes.clear()
+        elif size and key not in holds_article:
+            if not depth:
+                found[key] = hashes[key] & ~1
+            elif element.tag not in PROSE:
+                boxes.append(element)
     return found, hashes[id(root)]
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The page's article, or all its text if it marks none, without asides and template."""
+    """The page's article, or all its text if it marks none, without asides and template.
+
+    Articles within a main element stand for it if they hold most of its text.
+    """
     root = parse(page)
     asides = asides_of(root)
     hashes = subtree_hashes(root, asides)[0] if template else {}
 
-    def blocks(top: Element, in_article: bool) -> tuple[list[str], list[Element]]:
-        """The texts of the blocks, and the articles met."""
+    def read(top: Element) -> tuple[str, list[Element]]:
+        """The text, and the articles met."""
         done, line, articles = [], [], []
         waiting: list = [top]
         while waiting:
@@ -228,17 +242,25 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
             elif isinstance(part, str):
                 line.append(part)
             elif part is top or not (id(part) in asides or hashes.get(id(part)) in template):
-                if part is not top and not in_article and is_article(part):
+                if part is not top and is_article(part):
                     articles.append(part)
                 edge = [] if part.tag in INLINE else [None]
                 waiting += [*edge, *reversed(part.inside), *edge]
-        return [*done, "".join(line)], articles
+        return " ".join([w for t in [*done, "".join(line)] for w in html.unescape(t).split()]), articles
 
-    texts, articles = blocks(root, False)
-    if articles:
+    def outermost(articles: list[Element]) -> list[Element]:
         nested = {id(x) for a in articles for x, _ in walk(a) if x is not a}
-        texts = [t for a in articles if id(a) not in nested for t in blocks(a, True)[0]]
-    return " ".join([w for t in texts for w in html.unescape(t).split()])
+        return [a for a in articles if id(a) not in nested]
+
+    text, articles = read(root)
+    texts = []
+    for article in outermost(articles):
+        text, inner = read(article)
+        if article.tag != "article" and (inner := [a for a in inner if a.tag == "article"]):
+            own = " ".join([t for a in outermost(inner) if (t := read(a)[0])])
+            text = own if 2 * len(own) >= len(text) else text
+        texts.append(text)
+    return " ".join([t for t in texts if t]) if articles else text
 
 
 def host_of(url: str | None) -> str | None:
@@ -249,7 +271,7 @@ def host_of(url: str | None) -> str | None:
 
 
 def templates(
-    pages: DataFrame, page_id: str, url: str, page: str, min_pages: int, share: float, salts: int = 16
+    pages: DataFrame, page_id: str, url: str, page: str, min_pages: int, share: float, article_share: float, salts: int = 16
 ) -> DataFrame:
     """``(page_id, template)``: the hashes of each page's subtrees that its host repeats."""
 
@@ -281,7 +303,7 @@ def templates(
         counts.where("subtree is not null")
         .withColumn("salt", salt_of("subtree"))
         .join(hosts, ["host", "salt"])
-        .where(F.col("n") >= share * F.col("n_pages"))
+        .where(F.col("n") >= F.when(F.col("subtree") % 2 == 0, share).otherwise(article_share) * F.col("n_pages"))
         .select("host", "subtree", each_salt)
     )
     return (
@@ -294,14 +316,21 @@ def templates(
 
 
 def with_main_text(
-    pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html", min_pages: int = 3, share: float = 0.1
+    pages: DataFrame,
+    page_id: str = "page_id",
+    url: str = "url",
+    page: str = "html",
+    min_pages: int = 3,
+    share: float = 0.1,
+    article_share: float = 0.3,
 ) -> DataFrame:
     """Add ``text``, the main text of each page.
 
     A subtree is template if it stands on that ``share`` of its host's
-    different pages, and on ``min_pages`` at least.
+    different pages, and on ``min_pages`` at least; a box within an article
+    needs ``article_share``.
     """
-    found = templates(pages, page_id, url, page, min_pages, share)
+    found = templates(pages, page_id, url, page, min_pages, share, article_share)
     found = found.withColumnsRenamed({"page_id": "_of", "template": "_template"})
     joined = pages.join(found, pages[page_id] == found["_of"], "left").drop("_of")
 

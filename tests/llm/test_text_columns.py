@@ -121,7 +121,8 @@ def test_main_text(page, text):
     ("<body class='single right-sidebar'><p>kept</p><div class=sidebar>no</div>", "kept"),
     ("<article class='post comments-open'>kept<div class=comments><article>no, however long</article></div></article>", "kept"),
     ("<p>x</p><div class=has-sidebar><article>kept text</article><div class=sidebar>no</div></div>", "kept text"),
-    ("<main>x<div class=has-sidebar><article>kept text</article></div></main>", "x kept text"),
+    ("<main>x<div class=has-sidebar><article>kept text</article></div></main>", "kept text"),
+    ("<main>Kept, most of the text<article>a card</article></main>", "Kept, most of the text a card"),
     ("<form id=page><h1>Kept</h1><p>text</p><nav>no</nav></form>", "Kept text"),
     ("<article>kept</article><div class=related-posts><article>no, however long</article></div>", "kept"),
     ("<div>kept, with no mark</div><ol class=comments><li class=comment><article>no</article></ol>", "kept, with no mark"),
@@ -148,3 +149,10 @@ def test_small_sites_have_templates_and_copies_of_a_page_keep_their_text(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     found = {r.page_id: r.text for r in html_text.with_main_text(pages).collect()}
     assert found == {**{k: f"Text {k}" for k in range(4)}, **{10 + k: "Menu of the site Text again" for k in range(4)}}
+
+
+def test_boxes_that_a_site_repeats_within_its_articles_go(spark):
+    page = "<main><div class=crumb>Home</div><article><p>Text {0} of a page</p><p>Quoted</p><div class=box>Join our list</div></article></main>"
+    pages = spark.createDataFrame([(k, "http://a.org/", page.format(k)) for k in range(5)], "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in html_text.with_main_text(pages).collect()}
+    assert found == {k: f"Text {k} of a page Quoted" for k in range(5)}
