@@ -10,13 +10,15 @@ All kinds contain a digit or an ``@``, so the network reads the surroundings
 of those characters. It reads overlapping windows; where they overlap, a
 character's scores are averaged, and one best path over the whole stretch
 settles the spans. Spans found by a pattern always stay as they are; a span
-of the network must not touch one, and must hold what its kind requires.
+of the network must not touch one, and must hold what its kind requires. Each
+kind has a begin and an inside, so neighbours of one kind stay apart.
 
 Places are code points, the end exclusive. Null and empty texts have no spans.
 """
 
 from __future__ import annotations
 
+import bisect
 import random
 import re
 import uuid
@@ -90,6 +92,44 @@ def patterns(text: str) -> list[Span]:
     return spans
 
 
+def cards_in_rows(text: str) -> list[Span]:
+    """Cards side by side, which read as one number too long for a card: the run must consist of valid cards."""
+    found = []
+    for m in CARD.finditer(text):
+        if m.end() - m.start() < 27:
+            continue
+        groups = [g.span() for g in re.finditer("[0-9]+", m[0])]
+        # for each group, the one after the card that starts there, if cards fill the rest of the run
+        after = [0] * len(groups) + [len(groups)]
+        for i in range(len(groups) - 1, -1, -1):
+            digits, odd = "", 99
+            for j in range(i, len(groups)):
+                if len(digits) + groups[j][1] - groups[j][0] > 19:
+                    break
+                digits += m[0][slice(*groups[j])]
+                # sixteen digits are the usual length
+                if after[j + 1] and abs(len(digits) - 16) < odd and fits(2, digits):
+                    after[i], odd = j + 1, abs(len(digits) - 16)
+        i = 0
+        while after[i] > i and after[0] < len(groups):
+            found.append((2, m.start() + groups[i][0], m.start() + groups[after[i] - 1][1]))
+            i = after[i]
+    return found
+
+
+def neighbours(text: str, base: list[Span]) -> list[Span]:
+    """Usual spellings that the patterns miss as they run into the next: cards in rows, phones before an IP or card."""
+    found = cards_in_rows(text)
+    starts = sorted(a for k, a, _ in base + found if k in (1, 2))
+    for m in PHONE.finditer(text) if starts else ():
+        at = bisect.bisect_right(starts, m.start() + 1)
+        if at < len(starts) and starts[at] < m.end() and not fits(3, m[0]):
+            part = text[m.start() : starts[at]].rstrip(" ().-")
+            if fits(3, part):
+                found.append((3, m.start(), m.start() + len(part)))
+    return found
+
+
 def symbols(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
     return np.where(codes < 127, np.maximum(codes - 31, 0), np.where(codes < 0x2000, 96, 97))
@@ -147,7 +187,7 @@ def unread(weights: tuple[np.ndarray, np.ndarray], rows: np.ndarray, tape: list,
 
 
 def scores(network: Network, rows: np.ndarray) -> np.ndarray:
-    """Each character's score for no kind and each kind."""
+    """Each character's score for no kind, and for the begin and the inside of each kind."""
     ahead, back = read(network.forward, rows)[0], read(network.backward, rows[:, ::-1])[0][:, ::-1]
     return np.concatenate([ahead, back, np.ones((*rows.shape, 1))], axis=2) @ network.output
 
@@ -165,15 +205,16 @@ def respelled(kind: int, text: str, chance: random.Random) -> str:
 
 
 def fit(examples: list[tuple[str, list[Span]]], steps: int = 240, batch: int = 48, seed: int = 4) -> Network | None:
-    """Train on texts with labelled spans, half of them re-spelled."""
+    """Train on texts with labelled spans, half of them re-spelled; some cards and phones get a neighbour."""
     examples = sorted(examples)
     labelled = [x for x in examples if x[1]]
     if not labelled:
         return None
     by_kind = [[x for x in labelled if any(s[0] == k for s in x[1])] for k in range(len(KINDS))]
     pools = [p for p in [examples, *by_kind] if p]
+    numerals = [[t[a:b] for t, spans in labelled for k, a, b in spans if k == kind] for kind in (2, 3)]
     chance, numbers = random.Random(seed), np.random.default_rng(seed)
-    n_states = len(KINDS) + 1
+    n_states = 2 * len(KINDS) + 1
     direction = lambda: (numbers.normal(0, 0.3, (SYMBOLS, 4 * HIDDEN)), numbers.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)))
     network = Network(
         direction(), direction(), numbers.normal(0, 0.2, (2 * HIDDEN + 1, n_states)), np.zeros((n_states, n_states))
@@ -186,9 +227,15 @@ def fit(examples: list[tuple[str, list[Span]]], steps: int = 240, batch: int = 4
             marks, parts, done = [], [], 0
             for kind, a, b in sorted(spans, key=lambda s: s[1]):
                 if a >= done:
-                    new = respelled(kind, text[a:b], chance) if chance.random() < 0.5 else text[a:b]
-                    parts += [text[done:a], new]
-                    marks += [0] * (a - done) + [kind + 1] * len(new)
+                    parts.append(text[done:a])
+                    marks += [0] * (a - done)
+                    row = [text[a:b]]
+                    if kind > 1 and chance.random() < 0.2:
+                        row.append(chance.choice(numerals[kind - 2]))
+                    for k, data in enumerate(row):
+                        new = respelled(kind, data, chance) if chance.random() < 0.5 else data
+                        parts += [" "] * (k > 0) + [new]
+                        marks += [0] * (k > 0) + [2 * kind + 1] + [2 * kind + 2] * (len(new) - 1)
                     done = b
             line, marks = "".join([*parts, text[done:]]), marks + [0] * (len(text) - done)
             at = chance.randrange(max(1, len(line) - WINDOW + 1))
@@ -252,16 +299,19 @@ def read_texts(network: Network, texts: list[str]) -> list[list[Span]]:
             count[k * STRIDE : k * STRIDE + WINDOW] += 1
         at += n
         path = best_path(network.moves, (total / count)[:size])
-        edges = np.flatnonzero(np.diff(path, prepend=0, append=0))
-        found[i] += [(int(path[a]) - 1, start + int(a), start + int(b)) for a, b in zip(edges, edges[1:]) if path[a]]
+        # begins are odd; a span ends where the kind changes or another begins
+        kinds = (path + 1) // 2
+        edges = np.flatnonzero(np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (path[1:] % 2 == 1), [True]]))
+        found[i] += [(int(kinds[a]) - 1, start + int(a), start + int(b)) for a, b in zip(edges, edges[1:]) if kinds[a]]
     return found
 
 
 def spans_of(text: str, seen: list[Span]) -> tuple[list[Span], list[Span]]:
-    """The pattern's spans, and all spans: those and what the network adds."""
+    """The pattern's spans, and all spans: those, their neighbours and what the network adds."""
     base = patterns(text)
-    taken = sorted((a, b) for _, a, b in base)
-    added = []
+    taken = [(a, b) for _, a, b in base]
+    added = [(k, a, b) for k, a, b in neighbours(text, base) if all(b <= x or y <= a for x, y in taken)]
+    taken += [(a, b) for _, a, b in added]
     for kind, a, b in seen:
         while a < b and not text[a].isalnum() and text[a] != "+":
             a += 1
@@ -282,7 +332,8 @@ def train(docs: DataFrame, text: str = "text", sample_docs: int = 20_000, per_do
                 for t in strings(piece, text):
                     for a, b in stretches(t)[:per_doc] if ANCHOR.search(t) else ():
                         part = t[a : min(b, a + 4 * WINDOW)]
-                        rows.append((part, [list(s) for s in patterns(part)]))
+                        base = patterns(part)
+                        rows.append((part, [list(s) for s in base + neighbours(part, base)]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.list_(pa.list_(pa.int32())))],
                     names=["part", "spans"],

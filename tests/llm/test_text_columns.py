@@ -89,6 +89,29 @@ def test_patterns_of_personal_data():
     assert personal_data.patterns("a" * 200_000 + "1" * 200_000) == []
 
 
+def test_cards_side_by_side():
+    # made-up card numbers
+    row = "pay 4111 1111 1111 1111 5500-0000-0000-0004 4111111111111111 now"
+    base, spans = personal_data.spans_of(row, [])
+    assert not base and [row[a:b] for _, a, b in spans] == ["4111 1111 1111 1111", "5500-0000-0000-0004", "4111111111111111"]
+    assert personal_data.cards_in_rows("4111 1111 1111 1111 5500 0000 0000 0005 " + "12 " * 5000) == []
+
+
+def test_phone_before_an_address():
+    # made-up phone number and address
+    text = "call +1 (826) 555-0181 190.137.223.204 now"
+    assert [text[a:b] for _, a, b in personal_data.spans_of(text, [])[1]] == ["190.137.223.204", "+1 (826) 555-0181"]
+
+
+def test_network_parts_neighbours(monkeypatch):
+    # phone begins, goes on, begins again and goes on
+    path = np.eye(9)[[7, 8, 7, 8] + [0] * (personal_data.WINDOW - 4)]
+    monkeypatch.setattr(personal_data, "scores", lambda network, rows: np.stack([path] * len(rows)))
+    nothing = np.zeros((9, 9))
+    network = personal_data.Network((nothing, nothing), (nothing, nothing), nothing, nothing)
+    assert personal_data.read_texts(network, ["1234"]) == [[(3, 0, 2), (3, 2, 4)]]
+
+
 def test_network_adds_other_spellings_and_keeps_the_patterns(spark):
     chance = random.Random(2)
     digits = lambda n: "".join(chance.choice("0123456789") for _ in range(n))
