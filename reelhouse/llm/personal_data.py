@@ -93,7 +93,7 @@ def patterns(text: str) -> list[Span]:
 
 
 def cards_in_rows(text: str) -> list[Span]:
-    """Cards side by side, which read as one number too long for a card: the run must consist of valid cards."""
+    """Cards side by side, which read as one number too long for a card: valid cards fill the run, or are written in one piece."""
     found = []
     for m in CARD.finditer(text):
         if m.end() - m.start() < 27:
@@ -110,8 +110,11 @@ def cards_in_rows(text: str) -> list[Span]:
                 # sixteen digits are the usual length
                 if after[j + 1] and abs(len(digits) - 16) < odd and fits(2, digits):
                     after[i], odd = j + 1, abs(len(digits) - 16)
+        if not after[0]:
+            found += [(2, m.start() + a, m.start() + b) for a, b in groups if b - a > 12 and fits(2, m[0][a:b])]
+            continue
         i = 0
-        while after[i] > i and after[0] < len(groups):
+        while i < len(groups):
             found.append((2, m.start() + groups[i][0], m.start() + groups[after[i] - 1][1]))
             i = after[i]
     return found

@@ -94,6 +94,7 @@ def test_cards_side_by_side():
     row = "pay 4111 1111 1111 1111 5500-0000-0000-0004 4111111111111111 now"
     base, spans = personal_data.spans_of(row, [])
     assert not base and [row[a:b] for _, a, b in spans] == ["4111 1111 1111 1111", "5500-0000-0000-0004", "4111111111111111"]
+    assert personal_data.cards_in_rows("4111111111111112 4111111111111111") == [(2, 17, 33)]
     assert personal_data.cards_in_rows("4111 1111 1111 1111 5500 0000 0000 0005 " + "12 " * 5000) == []
 
 
