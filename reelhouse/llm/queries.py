@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe, decontamination, html_text, language, line_dedup, passages, personal_data, simhash
+from reelhouse.llm import (
+    bpe,
+    decontamination,
+    filter_audit,
+    html_text,
+    language,
+    line_dedup,
+    passages,
+    personal_data,
+    secret_scan,
+    simhash,
+    source_divergence,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -89,3 +101,37 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document holds as well."""
     return passages.repeated_passages(table(spark, folder, "documents", "doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, step by step in each of their orders."""
+    docs = table(spark, folder, "documents", "doc_id", "text", "source")
+    labels = table(spark, folder, "labels", "doc_id", "quality", "toxic")
+    return filter_audit.interactions(filter_audit.document_failures(docs, labels))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts and digest of the usual spellings, and all spans.
+
+    Literals that are found by the name they are assigned to are listed as ``assign``.
+    """
+    found = secret_scan.with_secrets(table(spark, folder, "documents", "doc_id", "text"))
+    kinds = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+    more = F.transform("assigned", lambda s: F.array(F.lit(0), s["start"], s["end"]))
+    by_place = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s[1].alias("a"), s[0].alias("kind"), s[2].alias("b"))))
+    listed = lambda spans: F.array_join(
+        F.transform(
+            by_place(spans),
+            lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["a"].cast("string"), s["b"].cast("string")),
+        ),
+        ",",
+    )
+    of_kind = lambda k: F.size(F.filter("base", lambda s: s[0] == k)).cast("bigint")
+    counts = [of_kind(k).alias(f"n_{kind}") for k, kind in enumerate(secret_scan.KINDS)]
+    spans = listed(F.concat("base", more)).alias("spans")
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), spans)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and the words that set each apart."""
+    return source_divergence.divergence(table(spark, folder, "documents", "text", "lang", "source"))

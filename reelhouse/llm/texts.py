@@ -44,17 +44,17 @@ class Recent:
         return found
 
 
-def slices(batch: pa.RecordBatch, text: str | None) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str | None, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Runs of rows holding a few megabytes of text, or a single longer row."""
     if text is None:
-        yield from (batch.slice(i, SLICE_ROWS) for i in range(0, batch.num_rows, SLICE_ROWS))
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
         return
     size = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     ends, start = np.cumsum(size), 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
         stop = int(np.searchsorted(ends, before + SLICE_BYTES, side="right"))
-        stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
+        stop = min(max(stop, start + 1), start + rows, batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
 
