@@ -40,8 +40,10 @@ END = "</w>"
 LATIN = "\u024f"
 #: Letters of a word whose decisions are kept for the next word that starts alike.
 HEAD = 5
-#: Words, and texts between white space, whose ids a worker remembers.
-REMEMBERED_WORDS, REMEMBERED_CHUNKS = 500_000, 400_000
+#: Bytes of words, and of texts between white space, whose ids a worker remembers.
+WORD_BYTES, CHUNK_BYTES = 100 << 20, 120 << 20
+#: Token pairs whose border is known, and word beginnings whose decisions are.
+KNOWN_PAIRS, KNOWN_HEADS = 400_000, 100_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -76,7 +78,7 @@ class Codec:
             self.parts.setdefault(ids[a + b], (k, ids[a], ids[b]))
         self.beside: dict[tuple[int, int], bool] = {}
         self.heads: dict[str, tuple[tuple, int, int]] = {}
-        self.words, self.chunks = Recent(REMEMBERED_WORDS), Recent(REMEMBERED_CHUNKS)
+        self.words, self.chunks = Recent(WORD_BYTES, 12), Recent(CHUNK_BYTES, 12)
         usable = {i for t, i in ids.items() if len(t) == 1 or (len(t) == 5 and t.endswith(END))} | self.parts.keys()
         self._index({t: i for t, i in ids.items() if i in usable})
 
@@ -222,8 +224,8 @@ class Codec:
 
     def chunk(self, chunk: str) -> tuple[bytes, str]:
         """The ids of a text without white space as 32-bit numbers, and what they decode to."""
-        for known in (self.beside, self.heads):
-            if len(known) >= REMEMBERED_WORDS:
+        for known, most in ((self.beside, KNOWN_PAIRS), (self.heads, KNOWN_HEADS)):
+            if len(known) >= most:
                 known.clear()
         ids = self.encode_chunk(chunk)
         return np.array(ids, dtype=np.int32).tobytes(), self.decode(ids)
@@ -254,7 +256,7 @@ def with_tokens(
     key = uuid.uuid4().hex
 
     def start():
-        codec = once_per_worker("codec", key, lambda: Codec(content.value))
+        codec = once_per_worker(key, lambda: Codec(content.value))
 
         def compute(piece: pa.RecordBatch) -> list:
             ids, texts = [], []

@@ -187,7 +187,7 @@ def find_items(
         shared, key = docs.sparkSession.sparkContext.broadcast(block), uuid.uuid4().hex
 
         def start(shared=shared, key=key, again=k > 0):
-            automaton = once_per_worker("items", key, lambda: ItemAutomaton(shared.value, window))
+            automaton = once_per_worker(key, lambda: ItemAutomaton(shared.value, window))
 
             def compute(piece: pa.RecordBatch) -> list:
                 n_words, hits, found = [], [], []

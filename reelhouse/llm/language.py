@@ -170,7 +170,7 @@ def with_language(docs: DataFrame, model: Model | None, text: str = "text") -> D
     shared, key = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def start():
-        own = once_per_worker("language", key, lambda: Model(shared.value.languages, shared.value.weights, shared.value.moves))
+        own = once_per_worker(key, lambda: Model(shared.value.languages, shared.value.weights, shared.value.moves))
 
         def compute(piece: pa.RecordBatch) -> list:
             chains = [WORDS.findall(t.lower()) for t in strings(piece, text)]

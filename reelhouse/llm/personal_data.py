@@ -353,7 +353,7 @@ def with_personal_data(docs: DataFrame, network: Network | None, text: str = "te
     shared, key = docs.sparkSession.sparkContext.broadcast(network), uuid.uuid4().hex
 
     def start():
-        own = once_per_worker("personal data", key, lambda: (shared.value,))[0]
+        own = once_per_worker(key, lambda: (shared.value,))[0]
 
         def compute(piece: pa.RecordBatch) -> list:
             texts = strings(piece, text)

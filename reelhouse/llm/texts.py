@@ -16,30 +16,41 @@ from pyspark.sql.pandas.types import to_arrow_type
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 512
 
-_worker_state: dict[str, tuple[str, object]] = {}
+#: The one object that this Python worker keeps, by its key.
+_kept: dict[str, object] = {}
 
 
-def once_per_worker(kind: str, key: str, make: Callable[[], object]) -> object:
-    """``make()``, kept by this Python worker until another key of the kind comes."""
-    if _worker_state.get(kind, (None,))[0] != key:
-        _worker_state[kind] = (key, make())
-    return _worker_state[kind][1]
+def once_per_worker(key: str, make: Callable[[], object]) -> object:
+    """``make()``, kept by this Python worker until it works with another key.
+
+    Workers outlive their stage, so the object of an earlier one is let go first.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
 
 class Recent:
-    """Results by key, of which the older half goes when ``size`` is reached."""
+    """Results by text, of which the older half goes when they take about ``size`` bytes.
+
+    ``weight`` is what a result takes for each character of its text, in bytes.
+    """
 
-    def __init__(self, size: int) -> None:
-        self.half, self.new, self.old = size // 2, {}, {}
+    def __init__(self, size: int, weight: int) -> None:
+        self.half, self.weight, self.used = size // 2, weight, 0
+        self.new: dict[str, object] = {}
+        self.old: dict[str, object] = {}
 
-    def get(self, key: object, make: Callable[[object], object]) -> object:
+    def get(self, key: str, make: Callable[[str], object]) -> object:
         found = self.new.get(key)
         if found is None:
             found = self.old.get(key)
             if found is None:
                 found = make(key)
-            if len(self.new) >= self.half:
-                self.new, self.old = {}, self.new
+            self.used += 250 + self.weight * len(key)
+            if self.used > self.half:
+                self.new, self.old, self.used = {}, self.new, 0
             self.new[key] = found
         return found
 
