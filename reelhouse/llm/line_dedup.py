@@ -9,7 +9,9 @@ counted across their borders beforehand, from two small rows a partition.
 
 A line's key is the line without ASCII white space at its ends, with A-Z in
 lower case. Null and empty texts are one empty line. Documents without an id
-take part in nothing: they neither count nor lose lines.
+take part in nothing: they neither count nor lose lines. Repeated rows of one
+id are one document; where their texts differ, each loses its own lines. Very
+long texts are read like others, one line at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.texts import add_columns, saved, slices
 
 SPACE = b" \t\n\x0b\x0c\r"
-PLACES = "h1 bigint, h2 bigint, doc_id bigint, line int, n_lines int"
+PLACES = "h1 bigint, h2 bigint, doc_id bigint, digest bigint, line int, n_lines int"
 
 
 def line_key(line: bytes) -> bytes:
@@ -72,19 +74,20 @@ def keep_bitmaps(
     min_docs: int = 5,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``(doc_id, keep)`` for each document that loses lines."""
+    """``(doc_id, digest, keep)`` for each document that loses lines; the digest is its text's."""
     spark = docs.sparkSession
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text"):
-                h, ids, at, of = bytearray(), [], [], []
-                for doc, t in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()):
+                h, ids, own, at, of = bytearray(), [], [], [], []
+                for doc, digest, t in zip(*(piece.column(c).to_pylist() for c in ("doc_id", "digest", "text"))):
                     found, n = long_lines(t, min_chars)
                     for line, key in found:
                         h += key.to_bytes(16, "little")
                         at.append(line)
                     ids += [doc] * len(found)
+                    own += [digest] * len(found)
                     of += [n] * len(found)
                 keys = np.frombuffer(bytes(h), "<i8").reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
@@ -92,13 +95,16 @@ def keep_bitmaps(
                         pa.array(np.ascontiguousarray(keys[:, 0])),
                         pa.array(np.ascontiguousarray(keys[:, 1])),
                         pa.array(ids, pa.int64()),
+                        pa.array(own, pa.int64()),
                         pa.array(at, pa.int32()),
                         pa.array(of, pa.int32()),
                     ],
-                    names=["h1", "h2", "doc_id", "line", "n_lines"],
+                    names=["h1", "h2", "doc_id", "digest", "line", "n_lines"],
                 )
 
-    named = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
+    named = docs.select(
+        F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("digest")
+    ).where("doc_id is not null")
     order = ["h1", "h2", F.desc("doc_id")]
     found = named.mapInArrow(places, PLACES)
     dealt = found.repartitionByRange(partitions, *order) if partitions else found.repartitionByRange(*order)
@@ -125,9 +131,9 @@ def keep_bitmaps(
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         line, doc, holders, waiting = None, None, 0, []
-        out: list[tuple[int, int, int]] = []
+        out: list[tuple[int, int, int, int]] = []
         for batch in batches:
-            for h1, h2, d, at, n, part in zip(*(batch.column(c).to_pylist() for c in range(6))):
+            for h1, h2, d, own, at, n, part in zip(*(batch.column(c).to_pylist() for c in range(7))):
                 if (h1, h2) != line:
                     line, doc, waiting = (h1, h2), None, []
                     parts = borders.value.get(line, ())
@@ -137,23 +143,24 @@ def keep_bitmaps(
                 if d != doc:
                     doc, holders = d, holders + 1
                 if holders > 1:
-                    waiting.append((d, at, n))
+                    waiting.append((d, own, at, n))
                     if holders + later >= min_docs:
                         out += waiting
                         waiting = []
             if out:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32()))],
-                    names=["doc_id", "line", "n_lines"],
+                    [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                    names=["doc_id", "digest", "line", "n_lines"],
                 )
                 out = []
 
     packed = F.pandas_udf(bitmaps, "binary")
-    return (
-        ordered.mapInArrow(stream, "doc_id bigint, line int, n_lines int")
-        .groupBy("doc_id")
-        .agg(F.collect_list("line").alias("lines"), F.max("n_lines").alias("n_lines"))
-        .select("doc_id", packed("lines", "n_lines").alias("keep"))
+    # stored, so that no stage runs this code beside that of the next operator
+    return saved(
+        ordered.mapInArrow(stream, "doc_id bigint, digest bigint, line int, n_lines int")
+        .groupBy("doc_id", "digest")
+        .agg(F.collect_set("line").alias("lines"), F.max("n_lines").alias("n_lines"))
+        .select("doc_id", "digest", packed("lines", "n_lines").alias("keep"))
     )
 
 
@@ -161,8 +168,9 @@ def with_kept_text(
     docs: DataFrame, keep: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Add ``kept_text``, ``n_lines`` and ``n_dropped``, applying the bitmaps of ``keep_bitmaps``."""
-    bits = keep.select(F.col("doc_id").alias("_kept_id"), F.col("keep").alias("_keep"))
-    joined = docs.join(bits, docs[doc_id] == bits["_kept_id"], "left").drop("_kept_id")
+    bits = keep.select(F.col("doc_id").alias("_kept_id"), F.col("digest").alias("_digest"), F.col("keep").alias("_keep"))
+    same = (docs[doc_id] == bits["_kept_id"]) & (F.xxhash64(docs[text]) == bits["_digest"])
+    joined = docs.join(bits, same, "left").drop("_kept_id", "_digest")
 
     def start():
         def compute(piece: pa.RecordBatch) -> list:

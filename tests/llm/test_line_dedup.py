@@ -55,3 +55,11 @@ def test_empty_table_and_clashing_columns(spark):
     assert sorted((r.doc_id is None, r.n_dropped, r.keep) for r in found) == [
         (False, 0, "a"), *[(False, 1, "a")] * 5, (True, 0, "b"),
     ]
+
+
+def test_rows_of_one_document_lose_their_own_lines(spark):
+    line, other = "x" * 50, "y" * 50
+    rows = [(k, f"{line}\n{other}") for k in range(5, 10)] + [(1, f"first\n{line}"), (1, f"{other}\nlast\nend"), (1, f"first\n{line}")]
+    docs = frame(spark, rows)
+    found = with_kept_text(docs, keep_bitmaps(docs)).where("doc_id = 1").collect()
+    assert sorted((r.kept_text, r.n_dropped) for r in found) == [("first", 1), ("first", 1), ("last\nend", 1)]
