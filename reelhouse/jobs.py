@@ -46,8 +46,8 @@ def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) ->
 
 
 def _with_dims(spark: SparkSession, source_dir: str) -> Warehouse:
-    """Sources plus the loaded dimensions of this snapshot (for fact builds and maintenance)."""
-    loaded = L.stored_warehouse(spark, source_dir)
+    """Sources plus dimensions numbered in order of their ids (for fact builds and maintenance)."""
+    loaded = L.fresh_warehouse(spark, source_dir)
     return _build(spark, source_dir).with_stored_dimensions(loaded.tables())
 
 

@@ -84,11 +84,12 @@ def with_lasting_keys(members: DataFrame, earlier: DataFrame, member_id: str, ke
     order of their id. Columns keep their order; an existing key is replaced.
     """
     kept = earlier.select(F.col(member_id).alias("_kept_id"), F.col(key).alias("_kept_key"))
-    found = members.drop(key).join(kept, F.col(member_id) == F.col("_kept_id"), "left").drop("_kept_id")
     largest = earlier.agg(F.max(key)).first()[0] or 0
-    new = with_dense_key(found.where("_kept_key IS NULL").drop("_kept_key"), key, [member_id], start=largest + 1)
-    known = found.where("_kept_key IS NOT NULL").withColumnRenamed("_kept_key", key)
-    return known.unionByName(new).select(*members.columns)
+    # only ids are numbered, so the members themselves are neither sorted nor split
+    new = members.select(F.col(member_id).alias("_kept_id")).join(kept, "_kept_id", "left_anti")
+    keys = kept.unionByName(with_dense_key(new, "_kept_key", ["_kept_id"], start=largest + 1))
+    found = members.drop(key).join(keys, F.col(member_id) == F.col("_kept_id")).withColumnRenamed("_kept_key", key)
+    return found.select(*members.columns)
 
 
 def ensure_present(df: DataFrame, required: dict[str, str]) -> DataFrame:

@@ -6,13 +6,14 @@ version (dimensions first, facts last), publishes it and reports row counts.
 ``staged_load`` does the same into a staging version, audits it against the
 declared constraints, and publishes it only if every check is clean.
 
-``stored_warehouse`` gives reports the warehouse that ``full_refresh``
-builds from a given source snapshot: the first call loads it into a store
-named by a fingerprint of the source files (paths, sizes, modification
-times); later calls over unchanged sources read the stored tables instead
-of rebuilding them, and a changed source gets a fresh load. The stored
-tables also cut the lineage of everything built on them, so a lost
-executor recomputes from Parquet, not from the raw extracts.
+All loads of one source folder, the automatic ones of reports included, write
+versions of one warehouse, which ``live_warehouse`` reads. A version notes the
+snapshot of source files it was loaded from (paths, sizes, modification
+times), so unchanged sources are not loaded again, and it holds the registry
+of surrogate keys: every load gives known customers, films, stores and staff
+their old keys, and new ones the keys after the largest. The stored tables
+also cut the lineage of everything built on them, so a lost executor
+recomputes from Parquet, not from the raw extracts.
 """
 
 from __future__ import annotations
@@ -35,10 +36,12 @@ from reelhouse.sources.storage import FileSystem, WarehouseStore
 
 log = logging.getLogger(__name__)
 
-#: Names the store that holds a published version.
-STORE_FILE = "STORE"
-#: In a store: its snapshot failed the audit and must not go live unaudited.
-REJECTED = "REJECTED"
+#: In a version: the source snapshot it holds, and how its members were numbered.
+LOADED = "_LOADED"
+#: Keys given anew in order of the ids, kept from earlier loads, or kept since an appending load.
+FRESH, KEPT, APPENDED = "fresh", "kept", "appended"
+#: The registry of surrogate keys: dimension, member_id, member_key.
+REGISTRY = "member_keys"
 
 
 def _sources(spark: SparkSession, source_dir: str) -> SourceSet:
@@ -77,50 +80,63 @@ BUILDER_MODULES = (
 )
 
 
-def snapshot_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
-    """The store that holds loads of this exact source snapshot by this builder version."""
+def snapshot_name(spark: SparkSession, source_dir: str) -> str:
+    """Names the present source files and the code that builds tables from them."""
     fs = FileSystem(spark, source_dir)
-    fingerprint = fs.fingerprint([table_path(source_dir, t) for t in SOURCE_TABLES])
-    root = f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/snapshots/{fingerprint}-{builder_version()}"
-    return WarehouseStore(spark, root)
+    return f"{fs.fingerprint([table_path(source_dir, t) for t in SOURCE_TABLES])}-{builder_version()}"
 
 
-def _published_folder(spark: SparkSession, source_dir: str) -> str:
-    """Where the publications of loads from one source folder are recorded."""
+def folder_state(spark: SparkSession, source_dir: str) -> str:
+    """Where jobs keep what lasts between runs over one source folder."""
     name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:24]
-    return f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/published/{name}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/folders/{name}"
 
 
-def _publish(spark: SparkSession, source_dir: str, store: WarehouseStore, version: str) -> None:
-    """Make a version live, and record it as the newest of its source folder."""
-    store.publish(version)
-    store.fs.touch(f"{_published_folder(spark, source_dir)}/{version}/{STORE_FILE}", store.root)
+def live_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
+    """The store to which all loads of one source folder publish."""
+    return WarehouseStore(spark, f"{folder_state(spark, source_dir)}/warehouse")
 
 
-def _last_published(spark: SparkSession, source_dir: str) -> dict[str, DataFrame] | None:
-    """The tables of the newest published load of a source folder, of whatever snapshot."""
-    folder = _published_folder(spark, source_dir)
-    fs = FileSystem(spark, folder)
-    for version in reversed(fs.list_dirs(folder)):
-        return WarehouseStore(spark, fs.read_text(f"{folder}/{version}/{STORE_FILE}")).read_version(version)
-    return None
+def loaded_from(store: WarehouseStore, version: str | None) -> tuple[str, str]:
+    """The snapshot that a version holds and how its members were numbered; empty without a version."""
+    if version is None:
+        return "", ""
+    snapshot, _, numbering = store.fs.read_text(f"{store.root}/{version}/{LOADED}").partition(" ")
+    return snapshot, numbering
 
 
-def load_into(store: WarehouseStore, w: Warehouse) -> str:
+def load_into(store: WarehouseStore, w: Warehouse, snapshot: str, earlier: str | None = None, numbering: str = "") -> str:
     """Write the twelve tables of ``w`` as a new unpublished version of ``store``.
 
-    If any build fails (an unmapped required key raises inside the job), the
-    partly written version is removed and the error propagates.
+    Members registered in the version ``earlier`` keep their keys. If any
+    build fails (an unmapped required key raises inside the job), the partly
+    written version is removed and the error propagates.
     """
     version = store.new_version()
+    registry = store.read_version(earlier, [REGISTRY])[REGISTRY] if earlier else None
     try:
+        if registry is not None:
+            w.keeping_keys(registry)
         w.write_all(lambda name, df: store.write_table(version, name, df))
+        members = w.member_keys()
+        if registry is not None:
+            # members that left the sources stay registered
+            members = members.union(registry.join(members, ["dimension", "member_id"], "left_anti"))
+        store.write_table(version, REGISTRY, members)
+        store.fs.touch(f"{store.root}/{version}/{LOADED}", f"{snapshot} {numbering or (KEPT if earlier else FRESH)}")
     except Exception:
         store.discard(version)
         raise
     return version
 
 
+def _next_load(store: WarehouseStore, w: Warehouse, snapshot: str) -> str:
+    """``w`` as an unpublished version after the live one, whose keys it keeps."""
+    earlier = store.live_version()
+    _, numbering = loaded_from(store, earlier)
+    return load_into(store, w, snapshot, earlier, APPENDED if numbering == APPENDED else "")
+
+
 def dropped_payment_count(store: WarehouseStore, version: str) -> int:
     """Payments the load dropped for a missing key, from the stored list of them."""
     return store.read_version(version, ["unmapped_payments"])["unmapped_payments"].count()
@@ -132,12 +148,11 @@ def full_refresh(spark: SparkSession, source_dir: str, store: WarehouseStore | N
     Returns (table_name, row_count) over the published tables, which are
     also registered as temporary views for ad-hoc SQL. The number of
     payments dropped for a missing key is logged. By default the warehouse
-    is published to the store of this source snapshot, where reports find it.
+    is published where reports of this source folder find it.
     """
-    store = store or snapshot_store(spark, source_dir)
-    w = Warehouse(spark, _sources(spark, source_dir))
-    version = load_into(store, w)
-    _publish(spark, source_dir, store, version)
+    store = store or live_store(spark, source_dir)
+    version = _next_load(store, Warehouse(spark, _sources(spark, source_dir)), snapshot_name(spark, source_dir))
+    store.publish(version)
     stored = store.read_version(version)
     # a warning, since it shows without any logging set up
     log.warning("full_refresh: published %s; %d payments dropped for a missing key", version,
@@ -154,16 +169,16 @@ def staged_load(spark: SparkSession, source_dir: str, store: WarehouseStore | No
     flag. When the audit finds violations, or a build fails on an unmapped
     key (then no rows are returned), the live warehouse stays as it was.
     """
-    store = store or snapshot_store(spark, source_dir)
+    store = store or live_store(spark, source_dir)
+    snapshot = snapshot_name(spark, source_dir)
     schema = "table_name string, kind string, column_name string, detail string, violations bigint, published boolean"
-    w = Warehouse(spark, _sources(spark, source_dir))
     try:
-        version = load_into(store, w)
+        version = _next_load(store, Warehouse(spark, _sources(spark, source_dir)), snapshot)
     except CapturedException as err:
         # only a key guard's own error means bad data; anything else is a failure
         if "USER_RAISED_EXCEPTION" not in str(err):
             raise
-        _reject(store)
+        _reject(store, snapshot)
         log.warning("staged_load: build failed, live warehouse unchanged: %s", err)
         return spark.createDataFrame([], schema)
     staged = store.read_version(version)
@@ -171,53 +186,57 @@ def staged_load(spark: SparkSession, source_dir: str, store: WarehouseStore | No
     checks = constraint_check(staged).collect()
     clean = all(row["violations"] == 0 for row in checks)
     if clean:
-        _publish(spark, source_dir, store, version)
+        store.publish(version)
     else:
         store.discard(version)
-        _reject(store)
+        _reject(store, snapshot)
     return spark.createDataFrame([(*row, clean) for row in checks], schema)
 
 
-def _reject(store: WarehouseStore) -> None:
-    if not store.fs.exists(f"{store.root}/{REJECTED}"):
-        store.fs.touch(f"{store.root}/{REJECTED}")
+def _rejected(store: WarehouseStore, snapshot: str) -> str:
+    """The mark of a snapshot that failed the audit and must not go live unaudited."""
+    return f"{store.root}/rejected-{snapshot}"
 
 
-def stored_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse ``full_refresh`` builds from ``source_dir``, loaded once per snapshot.
+def _reject(store: WarehouseStore, snapshot: str) -> None:
+    if not store.fs.exists(_rejected(store, snapshot)):
+        store.fs.touch(_rejected(store, snapshot))
+
+
+def live_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse that the newest load of a source folder left, loaded now if its sources changed since.
 
     A snapshot that a staged load rejected is not published here: reports go on
     with the last published load of the folder. Where there is none, they are
     computed from the sources and nothing goes live.
     """
-    store = snapshot_store(spark, source_dir)
-    tables = store.read_live()
-    sources = SourceSet(spark, source_dir)
-    if tables is None and store.fs.exists(f"{store.root}/{REJECTED}"):
-        tables = _last_published(spark, source_dir)
-        if tables is None:
+    store, sources, snapshot = live_store(spark, source_dir), SourceSet(spark, source_dir), snapshot_name(spark, source_dir)
+    version = store.live_version()
+    if loaded_from(store, version)[0] != snapshot:
+        if not store.fs.exists(_rejected(store, snapshot)):
+            version = _next_load(store, Warehouse(spark, sources), snapshot)
+            store.publish(version)
+        elif version is None:
             return Warehouse(spark, sources)
-    if tables is None:
-        version = load_into(store, Warehouse(spark, sources))
-        _publish(spark, source_dir, store, version)
-        tables = store.read_version(version)
-    return Warehouse(spark, sources, stored={name: tables[name] for name in WAREHOUSE_TABLES})
-
+    return Warehouse(spark, sources, stored=store.read_version(version))
 
-# ---------------------------------------------------------------- loads that keep the keys
 
-DEFAULT_FIRST_LOAD_CUT = dt.datetime(2024, 7, 1)
+def fresh_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse with all members numbered anew, in order of their ids.
 
+    It is the live one unless that has kept keys of earlier loads; then the
+    tables are built from the sources when used.
+    """
+    live = live_warehouse(spark, source_dir)
+    store = live_store(spark, source_dir)
+    if loaded_from(store, store.live_version()) == (snapshot_name(spark, source_dir), FRESH):
+        return live
+    return Warehouse(spark, live.sources)
 
-def folder_state(spark: SparkSession, source_dir: str) -> str:
-    """Where jobs keep what lasts between runs over one source folder."""
-    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:24]
-    return f"{checkpoint_dir(spark).rstrip('/')}/reelhouse/folders/{name}"
 
+# ---------------------------------------------------------------- appending loads
 
-def appended_store(spark: SparkSession, source_dir: str) -> WarehouseStore:
-    """The store of the warehouse that appending loads of one source folder keep."""
-    return WarehouseStore(spark, f"{folder_state(spark, source_dir)}/warehouse")
+DEFAULT_FIRST_LOAD_CUT = dt.datetime(2024, 7, 1)
 
 
 def sources_before(sources: SourceSet, cut: dt.datetime) -> dict[str, DataFrame]:
@@ -240,22 +259,27 @@ def append_load(
 ) -> DataFrame:
     """Load again without emptying the warehouse: known members keep their surrogate keys.
 
-    Where nothing was loaded yet, a first load takes what the sources held
-    before ``cut``, which no report sees. The next load takes everything: members are updated in
-    place, new ones get the keys after the largest, and the new version goes
-    live at once for all reports. Returns each live fact row with the ids that
-    its keys lead to.
+    The first appending load of a folder starts from what the sources held
+    before ``cut``, which no report sees. The next one takes everything:
+    members are updated in place, new ones get the keys after the largest, and
+    the new version goes live at once for all reports. From then on every load
+    keeps these keys. Over unchanged sources nothing is loaded again. Returns
+    each live fact row with the ids that its keys lead to.
     """
-    store = store or appended_store(spark, source_dir)
-    sources = _sources(spark, source_dir)
-    earlier = store.live_version()
-    first = None if earlier else load_into(store, Warehouse(spark, sources_before(sources, cut)))
-    try:
-        version = load_into(store, Warehouse(spark, sources).keeping_keys(store.read_version(earlier or first)))
-    finally:
-        if first:
+    store = store or live_store(spark, source_dir)
+    sources, snapshot = _sources(spark, source_dir), snapshot_name(spark, source_dir)
+    version = store.live_version()
+    held, numbering = loaded_from(store, version)
+    if numbering != APPENDED:
+        first = load_into(store, Warehouse(spark, sources_before(sources, cut)), snapshot)
+        try:
+            version = load_into(store, Warehouse(spark, sources), snapshot, first, APPENDED)
+        finally:
             store.discard(first)
-    store.publish(version)
+        store.publish(version)
+    elif held != snapshot:
+        version = _next_load(store, Warehouse(spark, sources), snapshot)
+        store.publish(version)
     live = store.read_version(version)
     for row in table_row_counts(live).collect():
         log.warning("append_load: %s has %d rows", row["table_name"], row["row_count"])
@@ -275,13 +299,3 @@ def fact_members(tables: dict[str, DataFrame]) -> DataFrame:
     return found.select(
         "fact", "event_id", "customer_id", "customer_key", "film_id", "film_key", "store_id", "staff_id"
     )
-
-
-def live_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The newest published warehouse of a source folder, by a full or an appending load."""
-    full = stored_warehouse(spark, source_dir)
-    store = appended_store(spark, source_dir)
-    appended = store.live_version()
-    if appended is None or appended < (snapshot_store(spark, source_dir).live_version() or ""):
-        return full
-    return Warehouse(spark, full.sources, stored=store.read_version(appended))

@@ -16,9 +16,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.operators.keys import with_lasting_keys
 from reelhouse.plans import dimensions as D
@@ -89,16 +90,30 @@ class Warehouse:
             self.spark, self.sources, self.calendar_start, self.calendar_end, stored=dims, day_count=self.day_count
         )
 
-    def keeping_keys(self, earlier: Mapping[str, DataFrame]) -> "Warehouse":
-        """This warehouse, its customers, films, stores and staff keyed as in ``earlier`` tables.
+    def keeping_keys(self, registry: DataFrame) -> "Warehouse":
+        """This warehouse, its customers, films, stores and staff keyed as in a registry.
 
-        New members get keys after the largest earlier one. Bridges and facts
-        built from here on refer to these keys.
+        ``registry`` has the columns of ``member_keys``. New members get keys
+        after the largest one. Bridges and facts built from here on refer to
+        these keys.
         """
         for name, (member_id, key) in GROWING_DIMENSIONS.items():
-            self.__dict__[name] = with_lasting_keys(getattr(self, name), earlier[name], member_id, key)
+            earlier = registry.where(F.col("dimension") == name).select(
+                F.col("member_id").alias(member_id), F.col("member_key").alias(key)
+            )
+            self.__dict__[name] = with_lasting_keys(getattr(self, name), earlier, member_id, key)
         return self
 
+    def member_keys(self) -> DataFrame:
+        """``(dimension, member_id, member_key)`` of all customers, films, stores and staff."""
+        parts = [
+            getattr(self, name).select(
+                F.lit(name).alias("dimension"), F.col(member_id).alias("member_id"), F.col(key).alias("member_key")
+            )
+            for name, (member_id, key) in GROWING_DIMENSIONS.items()
+        ]
+        return reduce(DataFrame.union, parts)
+
     def _src(self, name: str) -> DataFrame:
         return self.sources[name]
 

@@ -39,20 +39,22 @@ def test_staged_load_with_violations_leaves_live_untouched(spark, small_dir):
 
 
 def test_rejected_snapshot_never_goes_live(spark, small_dir, monkeypatch, tmp_path):
-    store, earlier = (WarehouseStore(spark, scratch_folder(spark, f"test-{n}")) for n in ("rejected", "earlier"))
-    folder = str(tmp_path)
-    monkeypatch.setattr(L, "_sources", lambda s, _: L.SourceSet(s, small_dir))
-    monkeypatch.setattr(L, "snapshot_store", lambda *_: store)
+    folder, data = str(tmp_path), L.SourceSet(spark, small_dir)
+    monkeypatch.setattr(L, "SourceSet", lambda *_: data)
     bad = spark.createDataFrame([("t", "k", "c", "d", 3)], "table_name string, kind string, column_name string, detail string, violations bigint")
     monkeypatch.setattr(L, "constraint_check", lambda _: bad)
+    store = L.live_store(spark, folder)
     assert not L.staged_load(spark, folder).first().published
-    L.stored_warehouse(spark, folder)
-    assert store.live_version() is None
+    assert L.live_warehouse(spark, folder).fact_rental.count() and store.live_version() is None
     # an earlier load of the same folder stays what reports read
-    L.full_refresh(spark, folder, earlier)
-    assert L.stored_warehouse(spark, folder).fact_rental.inputFiles()[0].find(earlier.root.split("/")[-1]) > 0
+    monkeypatch.setattr(L, "snapshot_name", lambda *_: "earlier")
+    L.full_refresh(spark, folder)
+    earlier = store.live_version()
+    monkeypatch.setattr(L, "snapshot_name", lambda *_: "later")
+    assert not L.staged_load(spark, folder).first().published
+    assert earlier in L.live_warehouse(spark, folder).fact_rental.inputFiles()[0]
     monkeypatch.setattr(L, "constraint_check", lambda _: bad.withColumn("violations", F.lit(0).cast("bigint")))
-    assert L.staged_load(spark, folder).first().published and store.live_version()
+    assert L.staged_load(spark, folder).first().published and store.live_version() != earlier
 
 
 def test_staged_load_raises_errors_that_are_no_bad_data(spark, small_dir, monkeypatch):
