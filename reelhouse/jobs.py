@@ -10,6 +10,7 @@ from the command line.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.readers import SourceSet
 from reelhouse.sources.storage import WarehouseStore
 
+log = logging.getLogger(__name__)
+
 
 def _build(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse built lazily from the sources (for the table builders)."""
@@ -45,6 +48,11 @@ def _written(spark: SparkSession, source_dir: str, name: str, df: DataFrame) ->
     return stored
 
 
+def _fact_store(spark: SparkSession, source_dir: str, name: str) -> WarehouseStore:
+    """Where a maintenance job keeps its fact of the present source snapshot."""
+    return WarehouseStore(spark, f"{L.folder_state(spark, source_dir)}/facts/{name}-{L.snapshot_name(spark, source_dir)}")
+
+
 def _with_dims(spark: SparkSession, source_dir: str) -> Warehouse:
     """Sources plus dimensions numbered in order of their ids (for fact builds and maintenance)."""
     loaded = L.fresh_warehouse(spark, source_dir)
@@ -103,7 +111,11 @@ def fact_rental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _with_dims(spark, source_dir).fact_payment
+    w = _with_dims(spark, source_dir)
+    store = L.live_store(spark, source_dir)
+    if version := store.live_version():
+        log.warning("fact_payment: %d payments dropped for a missing key", L.dropped_payment_count(store, version))
+    return w.fact_payment
 
 
 def unmapped_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,11 +372,11 @@ def dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.fact_append_new(_with_dims(spark, source_dir))
+    return M.fact_append_new(_with_dims(spark, source_dir), _fact_store(spark, source_dir, "appended_payments"))
 
 
 def late_return_update(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.late_return_update(_with_dims(spark, source_dir))
+    return M.late_return_update(_with_dims(spark, source_dir), _fact_store(spark, source_dir, "late_returns"))
 
 
 def standardize_locations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from reelhouse.plans.facts import kept_payments
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.readers import read_source
-from reelhouse.sources.schemas import SOURCE_TABLES, WAREHOUSE_CONSTRAINTS, WAREHOUSE_TABLES
+from reelhouse.sources.schemas import SOURCE_TABLES, WAREHOUSE_CONSTRAINTS, WAREHOUSE_TABLES, TableConstraints
 
 AUDIT_TOTAL = T.DecimalType(22, 2)
 
@@ -119,6 +119,13 @@ def _check_row(table: str, kind: str, column: str, detail: str | None, violation
     ]
 
 
+def _allowed_null(rules: TableConstraints, column: str) -> Column:
+    """1 if the row that may lack a required column does so."""
+    if column not in rules.null_once:
+        return F.lit(0)
+    return F.coalesce(F.max((F.col(column).isNull() & F.expr(rules.null_once[column])).cast("int")), F.lit(0))
+
+
 def constraint_check(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations per declared constraint of the warehouse schema.
 
@@ -145,7 +152,9 @@ def constraint_check(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(dup.select(*_check_row(table, "primary_key", ",".join(pk), None, F.col("v"))))
 
         # required columns and text lengths: one pass over the table
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"nn_{i}") for i, c in enumerate(rules.not_null)]
+        aggs = [
+            (F.count_if(F.col(c).isNull()) - _allowed_null(rules, c)).alias(f"nn_{i}") for i, c in enumerate(rules.not_null)
+        ]
         aggs += [
             F.count_if(F.length(F.col(c)) > F.lit(n)).alias(f"ml_{i}") for i, (c, n) in enumerate(rules.max_length.items())
         ]

@@ -725,12 +725,17 @@ def revenue_trend(w: Warehouse) -> DataFrame:
     periods = per_month.select(*_month_parts(), "revenue", "payments").withColumn(
         "quarter", ((F.col("month_number") - 1) / 3 + 1).cast(T.IntegerType())
     )
-    rolled = periods.rollup("year", "quarter", "month_number").agg(
-        F.grouping_id().alias("_gid"),
+    sums = (
         F.coalesce(F.sum("revenue"), zero_money()).cast(MONEY_TOTAL).alias("total_revenue"),
-        F.sum("payments").cast("bigint").alias("payment_count"),
+        F.coalesce(F.sum("payments"), F.lit(0)).cast("bigint").alias("payment_count"),
     )
-    return rolled.select(
+    rolled = periods.rollup("year", "quarter", "month_number").agg(F.grouping_id().alias("_gid"), *sums)
+    # a rollup of no rows has no total, so the total is taken on its own
+    none = F.lit(None).cast("int")
+    total = periods.agg(*sums).select(
+        none.alias("year"), none.alias("quarter"), none.alias("month_number"), F.lit(7).alias("_gid"), "total_revenue", "payment_count"
+    )
+    return rolled.where("_gid < 7").select(total.columns).union(total).select(
         "year",
         "quarter",
         "month_number",

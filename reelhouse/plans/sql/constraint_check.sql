@@ -111,6 +111,9 @@ SELECT 'dim_category' AS table_name, 'primary_key' AS kind, 'category_key' AS co
 UNION ALL
 SELECT 'dim_category', 'not_null', 'category_key', NULL, (SELECT count(*) FROM dim_category WHERE category_key IS NULL)
 UNION ALL
+SELECT 'dim_category', 'not_null', 'category_id', NULL,
+       (SELECT count(*) - max(CASE WHEN category_name = 'Uncategorized' THEN 1 ELSE 0 END) FROM dim_category WHERE category_id IS NULL)
+UNION ALL
 SELECT 'dim_category', 'not_null', 'category_name', NULL, (SELECT count(*) FROM dim_category WHERE category_name IS NULL)
 UNION ALL
 SELECT 'dim_category', 'max_length', 'category_name', '25', (SELECT count(*) FROM dim_category WHERE length(category_name) > 25)

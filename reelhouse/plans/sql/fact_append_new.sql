@@ -29,4 +29,4 @@ WITH rental_keys AS (
 SELECT * EXCLUDE (is_existing) FROM facts WHERE is_existing
 UNION ALL
 SELECT * EXCLUDE (is_existing) FROM facts
-WHERE NOT is_existing AND payment_id NOT IN (SELECT payment_id FROM facts WHERE is_existing)
+WHERE NOT is_existing AND payment_id NOT IN (SELECT payment_id FROM parts WHERE is_existing)

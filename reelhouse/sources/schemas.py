@@ -12,7 +12,7 @@ a built warehouse against them, since Parquet tables do not enforce them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -242,11 +242,12 @@ class TableConstraints:
     not_null: tuple[str, ...]
     max_length: dict[str, int]
     foreign_keys: dict[str, tuple[str, str]]  # column -> (target table, target column)
+    null_once: dict[str, str] = field(default_factory=dict)  # required column -> the one row that may lack it
 
 
 # Constraints of the warehouse schema: primary key, required columns, VARCHAR
-# lengths and foreign keys of each table. dim_category.category_id may be NULL
-# because of the Uncategorized row; everything else is as first declared.
+# lengths and foreign keys of each table. Only the Uncategorized row has no
+# category_id.
 WAREHOUSE_CONSTRAINTS: dict[str, TableConstraints] = {
     "dim_date": TableConstraints(
         primary_key=("date_key",),
@@ -284,9 +285,10 @@ WAREHOUSE_CONSTRAINTS: dict[str, TableConstraints] = {
     ),
     "dim_category": TableConstraints(
         primary_key=("category_key",),
-        not_null=("category_key", "category_name"),
+        not_null=("category_key", "category_id", "category_name"),
         max_length={"category_name": 25},
         foreign_keys={},
+        null_once={"category_id": "category_name = 'Uncategorized'"},
     ),
     "dim_actor": TableConstraints(
         primary_key=("actor_key",),

@@ -15,6 +15,7 @@ same code works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from collections.abc import Iterable, Mapping
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 from reelhouse.sources.schemas import WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 
 MARKER = "_PUBLISHED"
+#: In a fact's folder: where each month is stored, if some months belong to earlier versions.
+MONTHS = "_MONTHS"
 
 # Facts are stored partitioned by the month of their event, so time-bounded
 # reads prune whole months and late updates rewrite only the months they touch.
@@ -137,6 +140,10 @@ def stored_schema(table: str) -> T.StructType | None:
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a stored table with its declared schema (no footer inference)."""
+    if table in PARTITION_COLUMNS and FileSystem(spark, path).exists(f"{path}/{MONTHS}"):
+        folders = month_folders(spark, path, table).values()
+        schema = WAREHOUSE_SCHEMAS[table]
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     schema = stored_schema(table)
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(path)
@@ -145,6 +152,14 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return df
 
 
+def month_folders(spark: SparkSession, path: str, table: str) -> dict[str, str]:
+    """The folder of each month (``rental_month=202405``) of a stored fact."""
+    fs = FileSystem(spark, path)
+    if fs.exists(f"{path}/{MONTHS}"):
+        return json.loads(fs.read_text(f"{path}/{MONTHS}"))
+    return {name: f"{path}/{name}" for name in fs.list_dirs(path) if name.startswith(f"{PARTITION_COLUMNS[table][0]}=")}
+
+
 # Published versions never change, so the DataFrames read from one (and the
 # file listings they hold) are reused for later reads in the same session.
 _OPENED: dict[tuple[str, str], dict[str, DataFrame]] = {}
@@ -190,6 +205,23 @@ class WarehouseStore:
         write_table(df, path, name)
         return read_table(self.spark, path, name)
 
+    def replace_months(self, earlier: str, name: str, months: list[int], rows: DataFrame) -> str:
+        """A new unpublished version of a fact, of which only some months are written.
+
+        ``rows`` are all its rows in ``months``; the files of other months are
+        those of the version ``earlier``. A month left without rows goes.
+        """
+        version = self.new_version()
+        before, path = (f"{self._version_path(v)}/{name}" for v in (earlier, version))
+        folders = month_folders(self.spark, before, name)
+        for month in months:
+            folders.pop(f"{PARTITION_COLUMNS[name][0]}={month}", None)
+        if months:
+            write_table(rows, path, name)
+            folders |= month_folders(self.spark, path, name)
+        self.fs.touch(f"{path}/{MONTHS}", json.dumps(folders, sort_keys=True))
+        return version
+
     def publish(self, version: str) -> None:
         """Make a written version the live warehouse (one atomic file create)."""
         self.fs.touch(f"{self._version_path(version)}/{MARKER}", version)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -13,6 +15,7 @@ from reelhouse.plans import maintenance as M
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.session import scratch_folder
 from reelhouse.sources.readers import SourceSet
+from reelhouse.sources.storage import WarehouseStore, month_folders
 
 D = dt.datetime
 
@@ -76,8 +79,8 @@ def test_append_unseen_is_idempotent(spark):
 def test_append_and_late_returns_reach_the_full_load(spark, small_dir):
     w = Warehouse.from_folder(spark, small_dir)
     full = sorted(map(tuple, w.fact_payment.collect()))
-    assert sorted(map(tuple, M.fact_append_new(w).collect())) == full
-    updated = M.late_return_update(w)
+    assert sorted(map(tuple, M.fact_append_new(w, WarehouseStore(spark, scratch_folder(spark, "test-append"))).collect())) == full
+    updated = M.late_return_update(w, WarehouseStore(spark, scratch_folder(spark, "test-returns")))
     again = M.apply_late_returns(updated, w.final_rentals.where(
         (F.col("last_update") >= F.lit(M.DEFAULT_RETURN_CUT)) & F.col("return_date").isNotNull()
     ).select("rental_id", "return_date"))
@@ -110,31 +113,55 @@ def test_point_in_time_lookup_picks_the_valid_version(spark):
     assert money(1) == money("1.00")
 
 
-def test_late_returns_rewrite_only_their_month(spark, small_dir):
-    import glob
-    import os
-
-    from reelhouse.plans.maintenance import rental_month, rewrite_affected_months
-    from reelhouse.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    w = Warehouse.from_folder(spark, small_dir)
-    fact = spark.createDataFrame(w.fact_rental.collect(), w.fact_rental.schema)
-    path = scratch_folder(spark, "test-months")
-    rental_month(fact).write.partitionBy("rental_month").parquet(path)
-    one = fact.where("return_date_key IS NULL").orderBy("rental_id").first()
-    month = one.rental_date_key // 100
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rental_month=*/*.parquet")}
-
-    returns = spark.createDataFrame([(one.rental_id, one.rental_date_actual + dt.timedelta(days=9))],
-                                    "rental_id long, return_date timestamp_ntz")
-    updated = M.apply_late_returns(fact, returns)
-    rewrite_affected_months(updated, returns, path)
-
-    after = {f: os.path.getmtime(f) for f in glob.glob(f"{path}/rental_month=*/*.parquet")}
-    untouched = [f for f in before if f"rental_month={month}/" not in f]
-    assert untouched and all(after.get(f) == before[f] for f in untouched)
-    stored = spark.read.parquet(path).drop("rental_month")
-    assert sorted(map(tuple, stored.select(*fact.columns).collect())) == sorted(map(tuple, updated.collect()))
-    row = stored.where(f"rental_id = {one.rental_id}").first()
-    assert row.rental_duration_days == 9 and row.return_date_key is not None
+def fact_files(store):
+    """The files of the live fact with their modification times, by month."""
+    (table,) = {"fact_rental", "fact_payment"} & set(store.fs.list_dirs(f"{store.root}/{store.live_version()}"))
+    path = f"{store.root}/{store.live_version()}/{table}"
+    folders = month_folders(store.spark, path, table)
+    return {m: {f: os.path.getmtime(f) for f in glob.glob(f"{p.removeprefix('file:')}/*.parquet")} for m, p in folders.items()}
+
+
+def test_late_returns_write_only_their_month(spark):
+    rent = lambda i, month, back, seen: {"rental_id": i, "rental_date": D(2024, month, 3), "inventory_id": 100, "customer_id": 1,
+                                         "staff_id": 1, "return_date": back, "last_update": seen}
+    rentals = [rent(k, k, None, D(2024, k, 3)) for k in (1, 2, 3)] + [rent(2, 2, D(2024, 8, 1), D(2024, 8, 1)), rent(9, 7, None, D(2024, 7, 9))]
+    w = Warehouse(spark, sources(spark, rental=rentals))
+    store = WarehouseStore(spark, scratch_folder(spark, "test-returns"))
+    M.loaded_fact(store, "fact_rental", lambda: M.rental_facts_of(w, w.sources["rental"].where("last_update < '2024-07-01'")))
+    before = fact_files(store)
+    for _ in range(2):  # the second time, nothing is left to write
+        found = M.late_return_update(w, store).orderBy("rental_id").collect()
+        assert [(r.rental_id, r.return_date_key) for r in found] == [(1, None), (2, 20240801), (3, None)]
+        after = fact_files(store)
+        assert {m for m in before if after[m] != before[m]} == {"rental_month=202402"}
+        version = store.live_version()
+    assert M.late_return_update(w, store).count() == 3 and store.live_version() == version
+
+
+def test_payments_seen_before_are_never_appended(spark):
+    rentals = [{"rental_id": 1, "rental_date": D(2024, 1, 3), "inventory_id": 100, "customer_id": 1, "staff_id": 1}]
+    pay = lambda i, rental, month: {"payment_id": i, "customer_id": 1, "staff_id": 1, "rental_id": rental, "amount": money(3),
+                                    "payment_date": D(2024, month, 5), "last_update": D(2024, month, 5)}
+    # payment 2 could not be mapped at first, and is sent again with its rental
+    payments = [pay(1, 1, 1), pay(2, None, 2), pay(2, 1, 8), pay(3, 1, 9), pay(4, None, 9)]
+    w = Warehouse(spark, sources(spark, rental=rentals, payment=payments))
+    store = WarehouseStore(spark, scratch_folder(spark, "test-append"))
+    assert sorted(r.payment_id for r in M.fact_append_new(w, store).collect()) == [1, 3]
+    version, files = store.live_version(), fact_files(store)
+    assert set(files) == {"payment_month=202401", "payment_month=202409"}
+    assert M.fact_append_new(w, store).count() == 2 and store.live_version() == version
+
+
+def test_only_the_uncategorized_row_may_lack_its_id(spark):
+    from reelhouse.plans.audits import constraint_check
+    from reelhouse.plans.reports import revenue_trend
+
+    w = Warehouse(spark, sources(spark), dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    violations = lambda tables: constraint_check(tables).where(
+        "table_name = 'dim_category' AND kind = 'not_null' AND column_name = 'category_id'"
+    ).first().violations
+    assert violations(w.tables()) == 0
+    broken = w.dim_category.withColumn("category_id", F.when(F.col("category_name") != "Drama", F.col("category_id")))
+    assert violations(w.tables() | {"dim_category": broken}) == 1
+    # without any payment there is still a total
+    assert list(map(tuple, revenue_trend(w).collect())) == [(None, None, None, 3, money(0), 0)]
