@@ -7,6 +7,10 @@ its article, only boxes that a large share of the host's pages repeat go, so a
 paragraph that several articles quote stays. Elements that by their kind or
 class are no article text go too.
 
+Versions of one page repeat each other's text as well. So what only few pages
+share, or less than half of a site, is doubtful: where it makes up most of a
+page without an article, its paragraphs and its largest box stay.
+
 Null pages and pages without text give an empty text. Pages without a host
 have no template; pages that share an id share their templates' removal.
 """
@@ -29,6 +33,10 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>?|<[!?][^>]*>?""", re.S
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
+#: Pages from which on a subtree on half of a site is template for certain.
+SURE_PAGES = 10
+#: Characters of repeated text that make more than a menu.
+LONG = 200
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
@@ -176,8 +184,8 @@ def walk(root: Element, without: set[int] | frozenset[int] = frozenset()) -> Ite
             waiting += [(x, True) for x in reversed(element.inside) if isinstance(x, Element) and id(x) not in without]
 
 
-def subtree_hashes(root: Element, asides: set[int]) -> tuple[dict[int, int], int]:
-    """A signed 64-bit hash of each subtree that may be template, by the element's ``id``, and one of the page.
+def subtree_hashes(root: Element, asides: set[int]) -> tuple[dict[int, int], int, dict[int, int]]:
+    """A signed 64-bit hash of each subtree that may be template, by the element's ``id``, one of the page, and all sizes.
 
     Those are all subtrees with text outside articles (even hashes), and boxes
     that hold less than half of their article (odd hashes). Asides are left
@@ -218,17 +226,35 @@ def subtree_hashes(root: Element, asides: set[int]) -> tuple[dict[int, int], int
                 found[key] = hashes[key] & ~1
             elif element.tag not in PROSE:
                 boxes.append(element)
-    return found, hashes[id(root)]
-
-
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+    return found, hashes[id(root)], sizes
+
+
+def repeated_parts(root: Element, asides: set[int], template: frozenset[int], doubtful: frozenset[int]) -> set[int]:
+    """The ``id`` of each element to leave out as template."""
+    hashes, _, sizes = subtree_hashes(root, asides)
+    gone = {key for key, subtree in hashes.items() if subtree in template}
+    if not any(hashes[key] in doubtful for key in gone):
+        return gone
+    elements = {id(x): x for x, starts in walk(root, asides) if starts}
+    if any(map(is_article, elements.values())):
+        return gone
+    nested = {id(y) for key in gone for y, _ in walk(elements[key]) if id(y) != key}
+    lost = sum(sizes[key] for key in gone - nested)
+    if lost < LONG or 2 * lost < sizes[id(root)]:
+        return gone
+    whole = sizes[id(root)]
+    stays = lambda key: hashes[key] in doubtful and (elements[key].tag in PROSE or 2 * sizes[key] > whole)
+    return {key for key in gone if not stays(key)}
+
+
+def main_text(page: str, template: frozenset[int] = frozenset(), doubtful: frozenset[int] = frozenset()) -> str:
     """The page's article, or all its text if it marks none, without asides and template.
 
     Articles within a main element stand for it if they hold most of its text.
     """
     root = parse(page)
     asides = asides_of(root)
-    hashes = subtree_hashes(root, asides)[0] if template else {}
+    gone = asides | repeated_parts(root, asides, template, doubtful) if template else asides
 
     def read(top: Element) -> tuple[str, list[Element]]:
         """The text, and the articles met."""
@@ -241,7 +267,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
                 line.clear()
             elif isinstance(part, str):
                 line.append(part)
-            elif part is top or not (id(part) in asides or hashes.get(id(part)) in template):
+            elif part is top or id(part) not in gone:
                 if part is not top and is_article(part):
                     articles.append(part)
                 edge = [] if part.tag in INLINE else [None]
@@ -273,7 +299,7 @@ def host_of(url: str | None) -> str | None:
 def templates(
     pages: DataFrame, page_id: str, url: str, page: str, min_pages: int, share: float, article_share: float, salts: int = 16
 ) -> DataFrame:
-    """``(page_id, template)``: the hashes of each page's subtrees that its host repeats."""
+    """``(page_id, template, doubtful)``: the hashes of each page's subtrees that its host repeats."""
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,7 +308,7 @@ def templates(
                 for key, link, text in zip(*(piece.column(k).to_pylist() for k in range(3))):
                     if text and (host := host_of(link)):
                         root = parse(text)
-                        found, whole = subtree_hashes(root, asides_of(root))
+                        found, whole, _ = subtree_hashes(root, asides_of(root))
                         # the row without a subtree counts the page itself
                         rows += [(key, host, h, whole) for h in (None, *set(found.values()))]
                 columns = zip(*rows) if rows else ([], [], [], [])
@@ -304,14 +330,18 @@ def templates(
         .withColumn("salt", salt_of("subtree"))
         .join(hosts, ["host", "salt"])
         .where(F.col("n") >= F.when(F.col("subtree") % 2 == 0, share).otherwise(article_share) * F.col("n_pages"))
-        .select("host", "subtree", each_salt)
+        .withColumn("sure", (F.col("n") >= SURE_PAGES) & (2 * F.col("n") >= F.col("n_pages")))
+        .select("host", "subtree", "sure", each_salt)
     )
     return (
         seen.where("subtree is not null")
         .withColumn("salt", salt_of("page_id"))
         .join(repeated, ["host", "subtree", "salt"])
         .groupBy("page_id")
-        .agg(F.collect_set("subtree").alias("template"))
+        .agg(
+            F.collect_set("subtree").alias("template"),
+            F.collect_set(F.when(~F.col("sure"), F.col("subtree"))).alias("doubtful"),
+        )
     )
 
 
@@ -331,14 +361,14 @@ def with_main_text(
     needs ``article_share``.
     """
     found = templates(pages, page_id, url, page, min_pages, share, article_share)
-    found = found.withColumnsRenamed({"page_id": "_of", "template": "_template"})
+    found = found.withColumnsRenamed({"page_id": "_of", "template": "_template", "doubtful": "_doubtful"})
     joined = pages.join(found, pages[page_id] == found["_of"], "left").drop("_of")
 
     def start():
         def compute(piece: pa.RecordBatch) -> list:
-            known = piece.column("_template").to_pylist()
-            return [[main_text(t, frozenset(k or ())) for t, k in zip(strings(piece, page), known)]]
+            known = zip(*(piece.column(c).to_pylist() for c in ("_template", "_doubtful")))
+            return [[main_text(t, *(frozenset(k or ()) for k in both)) for t, both in zip(strings(piece, page), known)]]
 
         return compute
 
-    return add_columns(joined, page, "text string", start).drop("_template")
+    return add_columns(joined, page, "text string", start).drop("_template", "_doubtful")

@@ -61,8 +61,8 @@ def fits(kind: int, text: str) -> bool:
     if kind == 0:
         return "@" in text and "." in text
     if kind == 1:
-        parts = re.findall("[0-9]+", text)
-        return len(parts) == 4 and all(len(p) < 10 and int(p) <= 255 for p in parts)
+        parts = [p.lstrip("0") for p in re.findall("[0-9]+", text)]
+        return len(parts) == 4 and all(len(p) < 4 and int(p or 0) <= 255 for p in parts)
     if kind == 2:
         return 13 <= len(digits) <= 19 and luhn(digits)
     return 9 <= len(digits) <= 15
@@ -309,18 +309,38 @@ def read_texts(network: Network, texts: list[str]) -> list[list[Span]]:
     return found
 
 
+class Taken:
+    """Places that spans cover; none of them overlap after merging."""
+
+    def __init__(self, spans: list[tuple[int, int]]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for a, b in sorted(spans):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def free(self, a: int, b: int) -> bool:
+        """Whether no span touches the places from ``a`` to ``b``."""
+        before = bisect.bisect_left(self.starts, b)
+        return not before or self.ends[before - 1] <= a
+
+
 def spans_of(text: str, seen: list[Span]) -> tuple[list[Span], list[Span]]:
     """The pattern's spans, and all spans: those, their neighbours and what the network adds."""
     base = patterns(text)
-    taken = [(a, b) for _, a, b in base]
-    added = [(k, a, b) for k, a, b in neighbours(text, base) if all(b <= x or y <= a for x, y in taken)]
-    taken += [(a, b) for _, a, b in added]
+    taken = Taken([(a, b) for _, a, b in base])
+    added = [(k, a, b) for k, a, b in neighbours(text, base) if taken.free(a, b)]
+    # the network's own spans never overlap each other
+    taken = Taken([(a, b) for _, a, b in base + added])
     for kind, a, b in seen:
         while a < b and not text[a].isalnum() and text[a] != "+":
             a += 1
         while a < b and not text[b - 1].isalnum():
             b -= 1
-        if a < b and all(b <= x or y <= a for x, y in taken) and fits(kind, text[a:b]):
+        if a < b and taken.free(a, b) and fits(kind, text[a:b]):
             added.append((kind, a, b))
     return base, sorted(base + added)
 

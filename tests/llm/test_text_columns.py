@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -180,3 +181,25 @@ def test_boxes_that_a_site_repeats_within_its_articles_go(spark):
     pages = spark.createDataFrame([(k, "http://a.org/", page.format(k)) for k in range(5)], "page_id bigint, url string, html string")
     found = {r.page_id: r.text for r in html_text.with_main_text(pages).collect()}
     assert found == {k: f"Text {k} of a page Quoted" for k in range(5)}
+
+
+def test_versions_of_a_page_keep_their_text_and_lose_the_menu(spark):
+    report = "".join(f"<p>Paragraph {k} of a long report that three versions of this page share word for word.</p>" for k in range(6))
+    page = "<body><div class=top><a>Home</a><a>News</a></div><div>" + report + "<p>Version {}</p></div>"
+    own = "<body><div class=top><a>Home</a><a>News</a></div><p>Something else entirely {}</p>"
+    rows = [(k, "http://a.org/", page.format(k)) for k in range(3)] + [(k, "http://a.org/", own.format(k)) for k in range(3, 15)]
+    rows += [(20 + k, "http://b.org/", page.format(k)) for k in range(3)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in html_text.with_main_text(pages).collect()}
+    for k in (0, 1, 2, 20, 21, 22):
+        assert found[k].startswith("Paragraph 0") and found[k].endswith(f"word. Version {k % 20}")
+    assert found[5] == "Something else entirely 5"
+
+
+def test_many_addresses_in_one_text_take_time_in_proportion():
+    # made-up addresses
+    text = " ".join(f"a{k}@mail.org" for k in range(100_000)) + " 0000000001.2.3.4"
+    start = time.process_time()
+    base, spans = personal_data.spans_of(text, [])
+    assert len(base) == 100_001 and base == spans
+    assert time.process_time() - start < 20
