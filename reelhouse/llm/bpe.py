@@ -40,8 +40,8 @@ END = "</w>"
 LATIN = "\u024f"
 #: Letters of a word whose decisions are kept for the next word that starts alike.
 HEAD = 5
-#: Bytes of words, and of texts between white space, whose ids a worker remembers.
-WORD_BYTES, CHUNK_BYTES = 100 << 20, 120 << 20
+#: Bytes that a worker spends on remembering the ids of words, and of texts between white space.
+REMEMBERED = 220 << 20
 #: Token pairs whose border is known, and word beginnings whose decisions are.
 KNOWN_PAIRS, KNOWN_HEADS = 400_000, 100_000
 
@@ -56,7 +56,8 @@ def byte_letters() -> dict[int, str]:
 class Codec:
     """Encoder and decoder for one vocabulary file's content."""
 
-    def __init__(self, content: str) -> None:
+    def __init__(self, content: str, remembered: int = REMEMBERED, decoded: bool = True) -> None:
+        self.decoded = decoded
         data = json.loads(content)
         model = data["model"]
         self.special = {x["content"]: x["id"] for x in data["added_tokens"]}
@@ -78,7 +79,7 @@ class Codec:
             self.parts.setdefault(ids[a + b], (k, ids[a], ids[b]))
         self.beside: dict[tuple[int, int], bool] = {}
         self.heads: dict[str, tuple[tuple, int, int]] = {}
-        self.words, self.chunks = Recent(WORD_BYTES, 12), Recent(CHUNK_BYTES, 12)
+        self.words, self.chunks = Recent(remembered // 2, 12), Recent(remembered // 2, 12)
         usable = {i for t, i in ids.items() if len(t) == 1 or (len(t) == 5 and t.endswith(END))} | self.parts.keys()
         self._index({t: i for t, i in ids.items() if i in usable})
 
@@ -228,7 +229,7 @@ class Codec:
             if len(known) >= most:
                 known.clear()
         ids = self.encode_chunk(chunk)
-        return np.array(ids, dtype=np.int32).tobytes(), self.decode(ids)
+        return np.array(ids, dtype=np.int32).tobytes(), self.decode(ids) if self.decoded else ""
 
     def split(self, text: str) -> list[str]:
         return SPACES.split(text) if SEPARATORS.search(text) else text.split()
@@ -243,12 +244,13 @@ class Codec:
 
 
 def with_tokens(
-    docs: DataFrame, text: str = "text", vocabulary: str | None = None, decoded: bool = True
+    docs: DataFrame, text: str = "text", vocabulary: str | None = None, decoded: bool = True, remembered: int = REMEMBERED
 ) -> DataFrame:
     """Add ``ids`` (array<int>) and, if asked for, ``decoded``, the text they decode to.
 
     ``vocabulary`` is a file that the driver can read; its content (a few
-    megabytes) is sent to the executors.
+    megabytes) is sent to the executors. ``remembered`` bounds what each Python
+    worker keeps of earlier words, in bytes; less memory costs some time.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
@@ -256,7 +258,7 @@ def with_tokens(
     key = uuid.uuid4().hex
 
     def start():
-        codec = once_per_worker(key, lambda: Codec(content.value))
+        codec = once_per_worker(key, lambda: Codec(content.value, remembered, decoded))
 
         def compute(piece: pa.RecordBatch) -> list:
             ids, texts = [], []

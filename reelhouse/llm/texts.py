@@ -27,6 +27,7 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
     """
     if key not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make()
     return _kept[key]
 
