@@ -427,3 +427,8 @@ def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
 def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's expected rentals for the next twelve months."""
     return N.rental_demand_forecast(_wh(spark, source_dir))
+
+
+def film_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten films for each customer that they have not rented yet."""
+    return N.film_recommendations(_wh(spark, source_dir))
