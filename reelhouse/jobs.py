@@ -284,6 +284,11 @@ def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.source_audit(spark, source_dir)
 
 
+def source_row_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every rental and payment row received, by month."""
+    return A.source_row_ledger(_with_dims(spark, source_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -9,6 +9,7 @@ Parquet tables enforce no keys, so integrity is checked by queries:
 * ``key_map``            natural key -> surrogate key of every dimension
 * ``reconciliation``     source versus warehouse counts and payment total
 * ``source_audit``       profile of each raw source on arrival
+* ``source_row_ledger``  what became of every rental and payment row received
 
 Foreign keys are checked on per-key counts: the referring table is first
 reduced to (key, rows) in a partial aggregation, and only that small table
@@ -19,6 +20,7 @@ aggregation pass and no fan-out.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -327,3 +329,58 @@ def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _ledger(name: str, received: DataFrame, chosen: DataFrame, passed_over: str, amount: Column) -> DataFrame:
+    """Rows of a source table by month and outcome.
+
+    ``chosen`` holds the one row that counts for each id, with its ``outcome``.
+    Repeats are the rows received beyond the distinct ones, and rows passed
+    over the distinct ones beyond the chosen, so only monthly totals are compared.
+    """
+    month = F.trunc(F.to_date("last_update"), "month").alias("month_start")
+
+    def entries(rows: DataFrame, gained: Column, lost: Column | None = None) -> DataFrame:
+        total = rows.groupBy(month, gained.alias("gained")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(amount).cast(AUDIT_TOTAL).alias("sum")
+        )
+        entry = lambda outcome, n, paid: F.struct(outcome.alias("outcome"), n.alias("row_count"), paid.alias("amount"))
+        kept = [entry(F.col("gained"), F.col("n"), F.col("sum"))]
+        if lost is not None:
+            kept.append(entry(lost, -F.col("n"), -F.col("sum")))
+        return total.select("month_start", F.inline(F.array(*kept)))
+
+    repeated, replaced = F.lit("repeated"), F.lit(passed_over)
+    return (
+        entries(received, repeated)
+        .union(entries(received.distinct(), replaced, repeated))
+        .union(entries(chosen, F.col("outcome"), replaced))
+        .groupBy(F.lit(name).alias("table_name"), "month_start", "outcome")
+        .agg(F.sum("row_count").alias("row_count"), F.sum("amount").cast(AUDIT_TOTAL).alias("amount"))
+        .where("row_count > 0")
+    )
+
+
+def source_row_ledger(w: Warehouse) -> DataFrame:
+    """What became of every rental and payment row received, per month of last_update.
+
+    Rentals are repeated, superseded by a later state, left out for want of a
+    rental date, a known copy or a known film, or loaded. Payments are
+    repeated, resent, unmapped or loaded.
+    """
+    copies = w.sources["inventory"].select("inventory_id", "film_id", F.lit(True).alias("copy_known"))
+    films = w.dim_film.select("film_id", F.lit(True).alias("film_known"))
+    rentals = w.final_rentals.join(copies, "inventory_id", "left").join(films, "film_id", "left").withColumn(
+        "outcome",
+        F.when(F.col("rental_date").isNull(), "no_rental_date")
+        .when(F.col("copy_known").isNull(), "unknown_copy")
+        .when(F.col("film_known").isNull(), "unknown_film")
+        .otherwise("loaded"),
+    )
+    keys = ("customer_key", "staff_key", "film_key", "store_key")
+    mapped = reduce(Column.__and__, [F.col(key).isNotNull() for key in keys])
+    payments = w.payment_mapping.withColumn("outcome", F.when(mapped, "loaded").otherwise("unmapped"))
+    no_amount = F.lit(None).cast("decimal(12,2)")
+    return _ledger("rental", w.sources["rental"], rentals, "superseded", no_amount).union(
+        _ledger("payment", w.sources["payment"], payments, "resent", F.coalesce("amount", F.lit(0).cast("decimal(12,2)")))
+    )
