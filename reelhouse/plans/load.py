@@ -105,6 +105,14 @@ def loaded_from(store: WarehouseStore, version: str | None) -> tuple[str, str]:
     return snapshot, numbering
 
 
+def registered(w: Warehouse, registry: DataFrame | None) -> DataFrame:
+    """The registry after a load of ``w``; members that left the sources stay in it."""
+    members = w.member_keys()
+    if registry is None:
+        return members
+    return members.union(registry.join(members, ["dimension", "member_id"], "left_anti"))
+
+
 def load_into(store: WarehouseStore, w: Warehouse, snapshot: str, earlier: str | None = None, numbering: str = "") -> str:
     """Write the twelve tables of ``w`` as a new unpublished version of ``store``.
 
@@ -118,11 +126,7 @@ def load_into(store: WarehouseStore, w: Warehouse, snapshot: str, earlier: str |
         if registry is not None:
             w.keeping_keys(registry)
         w.write_all(lambda name, df: store.write_table(version, name, df))
-        members = w.member_keys()
-        if registry is not None:
-            # members that left the sources stay registered
-            members = members.union(registry.join(members, ["dimension", "member_id"], "left_anti"))
-        store.write_table(version, REGISTRY, members)
+        store.write_table(version, REGISTRY, registered(w, registry))
         store.fs.touch(f"{store.root}/{version}/{LOADED}", f"{snapshot} {numbering or (KEPT if earlier else FRESH)}")
     except Exception:
         store.discard(version)

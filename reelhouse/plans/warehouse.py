@@ -247,6 +247,19 @@ class Warehouse:
         """The twelve warehouse tables in load order."""
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
 
+    def write_level(self, level: tuple[str, ...], write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """Write the tables of one level and continue from the written ones.
+
+        They depend only on earlier levels; their jobs are submitted together
+        so small dimension jobs share the cluster.
+        """
+        plans = {name: getattr(self, name) for name in level}
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            futures = {name: pool.submit(write, name, df) for name, df in plans.items()}
+            written = {name: future.result() for name, future in futures.items()}
+        self.__dict__.update(written)
+        return written
+
     def write_all(self, write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
         """Write the twelve tables in load order and continue from the written ones.
 
@@ -262,19 +275,11 @@ class Warehouse:
         self.final_rentals.persist()
         kept: list[DataFrame] = []
         try:
-            # Tables of one level depend only on earlier levels; their jobs are
-            # submitted together so small dimension jobs share the cluster.
             for level in LOAD_LEVELS:
                 if "fact_payment" in level:
                     # built now, over the stored dimensions, and kept for the dropped list
                     kept.append(self.payment_mapping.persist())
-                plans = {name: getattr(self, name) for name in level}
-                with ThreadPoolExecutor(max_workers=len(level)) as pool:
-                    futures = {name: pool.submit(write, name, df) for name, df in plans.items()}
-                    for name in level:
-                        stored = futures[name].result()
-                        self.__dict__[name] = stored
-                        written[name] = stored
+                written |= self.write_level(level, write)
             # the payments the fact dropped, from the same mapping, kept beside it
             self.__dict__["unmapped_payments"] = write("unmapped_payments", self.unmapped_payments)
         finally:

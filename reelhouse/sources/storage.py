@@ -205,13 +205,15 @@ class WarehouseStore:
         write_table(df, path, name)
         return read_table(self.spark, path, name)
 
-    def replace_months(self, earlier: str, name: str, months: list[int], rows: DataFrame) -> str:
-        """A new unpublished version of a fact, of which only some months are written.
+    def replace_months(
+        self, earlier: str, name: str, months: list[int], rows: DataFrame, version: str | None = None
+    ) -> str:
+        """An unpublished version (by default a new one) of a fact, of which only some months are written.
 
         ``rows`` are all its rows in ``months``; the files of other months are
         those of the version ``earlier``. A month left without rows goes.
         """
-        version = self.new_version()
+        version = version or self.new_version()
         before, path = (f"{self._version_path(v)}/{name}" for v in (earlier, version))
         folders = month_folders(self.spark, before, name)
         for month in months:
