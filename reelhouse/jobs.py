@@ -21,6 +21,7 @@ from reelhouse.plans import data_quality as Q
 from reelhouse.plans import dimensions as D
 from reelhouse.plans import maintenance as M
 from reelhouse.plans import load as L
+from reelhouse.plans import nightly
 from reelhouse.plans import reports as R
 from reelhouse.plans.warehouse import Warehouse
 from reelhouse.sources.readers import SourceSet
@@ -256,6 +257,11 @@ def append_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.append_load(spark, source_dir)
 
 
+def nightly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the live warehouse up to date from the source rows changed since the last nightly load."""
+    return nightly.nightly_load(spark, source_dir)
+
+
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.table_row_counts(_wh(spark, source_dir).tables())
 
@@ -437,3 +443,24 @@ def rental_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def film_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten films for each customer that they have not rented yet."""
     return N.film_recommendations(_wh(spark, source_dir))
+
+
+def suspicious_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments a hundred times the usual price or more."""
+    return N.suspicious_payments(_wh(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores of each customer for how recently and often they rent and how much they pay."""
+    return N.customer_segments(_wh(spark, source_dir))
+
+
+def revenue_by_customer_home(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by where customers lived when they paid, beside where they live now."""
+    w = _wh(spark, source_dir)
+    return N.revenue_by_customer_home(w, M.customer_scd2(w.sources["renter"], w.location_map))
+
+
+def lapse_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's chance to rent nothing in the next 90 days."""
+    return N.lapse_risk(_wh(spark, source_dir))
