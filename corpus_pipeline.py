@@ -58,9 +58,9 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document, ready for training."""
-    coded = bpe.with_tokens(docs.select("doc_id", "lang", "source", "text"), decoded=False, remembered=64 << 20)
-    return coded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    """The token ids of each document, ready for training, and the text that a model reads in them."""
+    coded = bpe.with_tokens(docs.select("doc_id", "lang", "source", "text"), remembered=64 << 20)
+    return coded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

@@ -56,8 +56,7 @@ def byte_letters() -> dict[int, str]:
 class Codec:
     """Encoder and decoder for one vocabulary file's content."""
 
-    def __init__(self, content: str, remembered: int = REMEMBERED, decoded: bool = True) -> None:
-        self.decoded = decoded
+    def __init__(self, content: str, remembered: int = REMEMBERED) -> None:
         data = json.loads(content)
         model = data["model"]
         self.special = {x["content"]: x["id"] for x in data["added_tokens"]}
@@ -229,7 +228,7 @@ class Codec:
             if len(known) >= most:
                 known.clear()
         ids = self.encode_chunk(chunk)
-        return np.array(ids, dtype=np.int32).tobytes(), self.decode(ids) if self.decoded else ""
+        return np.array(ids, dtype=np.int32).tobytes(), self.decode(ids)
 
     def split(self, text: str) -> list[str]:
         return SPACES.split(text) if SEPARATORS.search(text) else text.split()
@@ -244,9 +243,9 @@ class Codec:
 
 
 def with_tokens(
-    docs: DataFrame, text: str = "text", vocabulary: str | None = None, decoded: bool = True, remembered: int = REMEMBERED
+    docs: DataFrame, text: str = "text", vocabulary: str | None = None, remembered: int = REMEMBERED
 ) -> DataFrame:
-    """Add ``ids`` (array<int>) and, if asked for, ``decoded``, the text they decode to.
+    """Add ``ids`` (array<int>) and ``decoded``, the text they decode to.
 
     ``vocabulary`` is a file that the driver can read; its content (a few
     megabytes) is sent to the executors. ``remembered`` bounds what each Python
@@ -258,7 +257,7 @@ def with_tokens(
     key = uuid.uuid4().hex
 
     def start():
-        codec = once_per_worker(key, lambda: Codec(content.value, remembered, decoded))
+        codec = once_per_worker(key, lambda: Codec(content.value, remembered))
 
         def compute(piece: pa.RecordBatch) -> list:
             ids, texts = [], []
@@ -266,12 +265,11 @@ def with_tokens(
             for t in strings(piece, text):
                 found = [get(c, make) for c in codec.split(t)]
                 ids.append(b"".join([own for own, _ in found]))
-                if decoded:
-                    texts.append(" ".join([x for _, x in found if x]))
+                texts.append(" ".join([x for _, x in found if x]))
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             numbers = pa.array(np.frombuffer(b"".join(ids), np.int32))
-            return [pa.ListArray.from_arrays(pa.array(ends), numbers), texts][: 1 + decoded]
+            return [pa.ListArray.from_arrays(pa.array(ends), numbers), texts]
 
         return compute
 
-    return add_columns(docs, text, "ids array<int>" + ", decoded string" * decoded, start)
+    return add_columns(docs, text, "ids array<int>, decoded string", start)
