@@ -152,6 +152,14 @@ def test_payments_seen_before_are_never_appended(spark):
     assert M.fact_append_new(w, store).count() == 2 and store.live_version() == version
 
 
+def test_appending_finds_final_rentals_once(spark, small_dir, monkeypatch):
+    kept, mapping = [], M.FX.payment_mapping
+    monkeypatch.setattr(M.FX, "payment_mapping", lambda rows, final, *rest: kept.append(final.is_cached) or mapping(rows, final, *rest))
+    w = Warehouse.from_folder(spark, small_dir)
+    M.fact_append_new(w, WarehouseStore(spark, scratch_folder(spark, "test-append")))
+    assert kept == [True, True]
+
+
 def test_only_the_uncategorized_row_may_lack_its_id(spark):
     from reelhouse.plans.audits import constraint_check
     from reelhouse.plans.reports import revenue_trend
