@@ -160,6 +160,13 @@ def test_appending_finds_final_rentals_once(spark, small_dir, monkeypatch):
     assert kept == [True, True]
 
 
+def test_a_load_stores_the_keys_of_copies_before_the_facts(spark):
+    written = []
+    w = Warehouse(spark, sources(spark), dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    w.write_all(lambda name, df: written.append(name) or df)
+    assert written.index("copies") < min(written.index("fact_rental"), written.index("fact_payment"))
+
+
 def test_only_the_uncategorized_row_may_lack_its_id(spark):
     from reelhouse.plans.audits import constraint_check
     from reelhouse.plans.reports import revenue_trend
