@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 from rows import ODD, frame
 
+from reelhouse.llm import passages
 from reelhouse.llm.passages import repeated_passages
 
 
@@ -81,3 +82,60 @@ def test_recall_where_families_of_passages_share_a_phrase(spark):
     assert len(expected) > 150
     assert len(found & expected) >= 0.9 * len(expected)
     assert all(k % 4 for k in found)
+
+def class_of(pairs):
+    """The smallest number that chains of ``pairs`` join to each number."""
+    up = {}
+
+    def top(x):
+        while up.setdefault(x, x) != x:
+            x = up[x]
+        return x
+
+    for a, b in pairs:
+        a, b = top(a), top(b)
+        up[max(a, b)] = min(a, b)
+    return top
+
+
+def test_joins_all_similar_passages_around_a_common_phrase(spark):
+    chance = random.Random(8)
+    words = lambda n: [f"w{chance.randrange(10**6)}" for _ in range(n)]
+    phrase, texts = words(32), []
+    for k in range(90):
+        before, after = words(12), words(12)
+        for _ in range(3):
+            copy = before + phrase + after
+            at = chance.randrange(len(copy))
+            # one word changed, added or left out
+            copy[at : at + (k % 3 != 1)] = words(int(k % 3 != 2))
+            texts.append(words(chance.randrange(9)) + copy + words(chance.randrange(9)))
+    chance.shuffle(texts)
+    similar = [(k, j) for k, text in enumerate(texts) for j in range(k) if alike_passages(text, texts[j])]
+    found = repeated_passages(frame(spark, [(k, " ".join(t)) for k, t in enumerate(texts)])).collect()
+    assert len(similar) > 100
+    joined, expected = class_of((r.doc_id, r.source_doc_id) for r in found), class_of(similar)
+    assert [pair for pair in similar if joined(pair[0]) != joined(pair[1])] == []
+    assert {k for k, _ in similar} <= {r.doc_id for r in found}
+    assert all(r.class_id == expected(r.doc_id) for r in found)
+
+
+def test_phrases_of_many_documents_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 8)
+    chance = random.Random(9)
+    words = lambda n: [f"w{chance.randrange(10**6)}" for _ in range(n)]
+    phrase, texts = words(30), []
+    for _ in range(20):
+        family = words(14) + phrase + words(14)
+        texts += [words(5) + family + words(5) for _ in range(2)]
+    found = repeated_passages(frame(spark, [(k, " ".join(t)) for k, t in enumerate(texts)])).collect()
+    assert {(r.doc_id, r.class_id) for r in found} == {(k, k - 1) for k in range(1, 40, 2)}
+
+
+def test_words_that_repeat_on_end_link_few_times(spark):
+    chance = random.Random(10)
+    words = lambda n: [f"w{chance.randrange(10**6)}" for _ in range(n)]
+    texts = [words(30) + ["so", "on"] * 60 + words(30) for _ in range(20)]
+    found = repeated_passages(frame(spark, [(k, " ".join(t)) for k, t in enumerate(texts)])).collect()
+    assert {(r.doc_id, r.class_id) for r in found} == {(k, 0) for k in range(1, 20)}
+    assert len(found) <= 4 * 19
